@@ -112,7 +112,7 @@ def parse_iso_timestamp(text: str | Column) -> Column:
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
     """Signed microseconds from ``start`` to ``end``."""
-    return F.timestampdiff("MICROSECOND", _col(start), _col(end))
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 
 def minutes_between(start: str | Column, end: str | Column) -> Column:
