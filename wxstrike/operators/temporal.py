@@ -16,14 +16,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import times
 from ..functions.weather import observation_json
 from ..settings import BROADCAST_MAX_ROWS, CORE_OBSERVATION_COLUMNS, DEFAULT_WATERMARK, WINDOW_MINUTES
-from ..sources.store import checkpointed
 from .incidents import with_window
+from .ordering import with_position
 
 WORKLIST_COLUMNS = ["INDEX_NR", "meteostation_id", "raw_incidented_at", "started_at", "ended_at"]
 ENRICHED_COLUMNS = WORKLIST_COLUMNS + ["observed_at", "json_data"]
@@ -141,22 +141,5 @@ def join_weather_on_hour(staged: DataFrame, links: DataFrame, observations: Data
 
 
 def ordered_worklist(worklist: DataFrame) -> DataFrame:
-    """The worklist in (raw_incidented_at, INDEX_NR) order with its 1-based position.
-
-    A window ``row_number()`` without partitions would pull every row into one task. Instead the
-    rows are range-partitioned and sorted within partitions; each row's index inside its partition
-    comes from ``monotonically_increasing_id`` (consecutive within a partition), and each
-    partition's offset is the running total of the earlier partitions' counts, a table with one
-    row per partition. The sorted rows are checkpointed first so that the sampled range bounds
-    are fixed for both uses.
-    """
-    keys = ["raw_incidented_at", "INDEX_NR"]
-    ordered = checkpointed(worklist.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                           .withColumn("_mid", F.monotonically_increasing_id()))
-    ordered = (ordered.withColumn("_pid", F.shiftright("_mid", 33))
-               .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), 33)))
-    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    return (ordered.join(F.broadcast(offsets), "_pid")
-            .select((F.col("_offset") + F.col("_local") + 1).alias("position"), *worklist.columns)
-            .orderBy("position"))
+    """The worklist in (raw_incidented_at, INDEX_NR) order with its 1-based position."""
+    return with_position(worklist, ["raw_incidented_at", "INDEX_NR"]).orderBy("position")

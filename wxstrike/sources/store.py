@@ -65,6 +65,14 @@ class Store:
                 raise
             return spark.createDataFrame([], schema)
 
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether ``table`` has been written to this store."""
+        try:
+            spark.read.parquet(self.path(table))
+            return True
+        except AnalysisException:
+            return False
+
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the full new content of ``table`` and return the stored table."""
         writer = df.write.mode("overwrite")
