@@ -17,13 +17,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions import times, weather
 from ..operators import incidents as inc
-from ..operators import temporal
+from ..operators import fallback, temporal
 from ..operators.temporal import ENRICHED_COLUMNS, WORKLIST_COLUMNS
 from ..schemas import ENRICHED
 from ..settings import DEFAULT_WATERMARK, INCIDENT_CUTOFF
 from ..sources import tables as src
 from ..sources.store import Store, checkpointed
-from .common import compute_links, open_store, staged, stored_links, worklist
+from .common import compute_links, open_store, staged, station_table, stored_links, worklist
 
 RESUME_MODES = ("keys", "watermark")
 
@@ -172,6 +172,20 @@ def enrich_in_batches_until_done(spark: SparkSession, tables: str, store: Store
     return store.read(spark, "enriched_batches").select(*ENRICHED_COLUMNS)
 
 
+def nearest_station_with_observation(spark: SparkSession, tables: str) -> DataFrame:
+    """For each valid located incident, the nearest station that has an observation in its window.
+
+    Stations are ranked by distance from the report's own position; the first ranked station
+    with data is returned with its rank, distance and earliest observation time in the window.
+    """
+    reports = src.strike_reports(spark, tables)
+    positions = (reports.select("INDEX_NR", F.col("LATITUDE").alias("air_lat"), F.col("LONGITUDE").alias("air_lon"))
+                 .filter(F.col("air_lat").isNotNull() & F.col("air_lon").isNotNull())
+                 .dropDuplicates(["INDEX_NR"]))
+    incidents = inc.with_window(staged(spark, tables, reports=reports).join(positions, "INDEX_NR"))
+    return fallback.nearest_station_with_data(incidents, station_table(spark, tables), src.weather_obs(spark, tables))
+
+
 # --------------------------------------------------------------------------- exact-time joins
 
 def join_strike_weather_midnight(spark: SparkSession, tables: str,

@@ -245,6 +245,27 @@ def reference_sql() -> dict[str, str]:
                    max(id) AS last_id FROM load_ledger GROUP BY src""",
         "service_load_duration": """
             SELECT (epoch_us(max(loaded_at)) - epoch_us(min(loaded_at))) / 6e7 AS load_duration FROM load_ledger""",
+        "nearest_station_with_observation": "WITH" + _STAGED + "," + _STATIONS + """,
+            inc AS (SELECT s.INDEX_NR, s.raw_incidented_at, p.LATITUDE AS air_lat, p.LONGITUDE AS air_lon
+                    FROM staged s JOIN (SELECT DISTINCT INDEX_NR, LATITUDE, LONGITUDE FROM strike_reports
+                                        WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL) p USING (INDEX_NR)),
+            ranked AS (
+                SELECT i.INDEX_NR, i.raw_incidented_at, s.meteostation_id, """ + _LEGACY.replace("a.", "i.").replace(
+                    "s.station_lat", "s.LAT").replace("s.station_lon", "s.LON") + """ AS distance,
+                       row_number() OVER (PARTITION BY i.INDEX_NR ORDER BY """ + _LEGACY.replace("a.", "i.").replace(
+                    "s.station_lat", "s.LAT").replace("s.station_lon", "s.LON") + """,
+                           s.meteostation_id NULLS LAST, s.LAT, s.LON) AS station_rank
+                FROM inc i CROSS JOIN stations s),
+            hits AS (
+                SELECT r.INDEX_NR, r.meteostation_id, r.station_rank, r.distance, min(o.DATE) AS observed_at
+                FROM ranked r JOIN weather_obs o
+                  ON o.STATION = r.meteostation_id
+                 AND o.DATE BETWEEN r.raw_incidented_at - INTERVAL 30 MINUTE AND r.raw_incidented_at + INTERVAL 30 MINUTE
+                GROUP BY ALL),
+            first_hit AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY INDEX_NR ORDER BY station_rank) AS k
+                                         FROM hits) WHERE k = 1)
+            SELECT i.INDEX_NR, f.meteostation_id, f.station_rank, f.distance, f.observed_at
+            FROM inc i LEFT JOIN first_hit f USING (INDEX_NR)""",
         "service_request_params": "WITH" + _WORKLIST + """
             SELECT INDEX_NR, meteostation_id AS stations, strftime(started_at, '%Y-%m-%dT%H:%M:%S') AS startDate,
                    strftime(ended_at, '%Y-%m-%dT%H:%M:%S') AS endDate, 'global-hourly' AS dataset, 'json' AS format
