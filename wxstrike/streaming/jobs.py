@@ -221,9 +221,6 @@ def enrich_report_stream(stream: DataFrame, links: DataFrame, observations: Data
 
 # --------------------------------------------------------------------------- observation files
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
 def ingest_file_stream(spark: SparkSession, landing: str, store: Store, checkpoint: str,
                        files_per_batch: int = 100) -> DataFrame:
     """Ingest observation files as they land in ``landing``, each file exactly once.
@@ -235,6 +232,7 @@ def ingest_file_stream(spark: SparkSession, landing: str, store: Store, checkpoi
     ledger, so a replayed batch neither repeats nor skips a file.
     """
     from ..plans.files import ingest_files
+    from ..sources.files import BINARY_FILE_SCHEMA
 
     listing = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
