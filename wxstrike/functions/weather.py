@@ -34,8 +34,12 @@ def coded_part(field: str | Column, index: int) -> Column:
 
     NULL when the field is NULL, the part is absent or the part is not an integer.
     """
-    part = F.get(F.split(_col(field), ","), index - 1)
-    return F.when(part.rlike(r"\A[+-]?[0-9]+\z"), part.try_cast("bigint"))
+    f = _col(field)
+    part = F.substring_index(F.substring_index(f, ",", index), ",", -1)
+    present = F.size(F.split(f, ",", index + 1)) >= index if index > 1 else F.lit(True)
+    # Only signs and digits (no spaces, no decimal point), and a valid integer.
+    plain = F.translate(part, "0123456789+-", "") == ""
+    return F.when(present & plain, part.try_cast("bigint"))
 
 
 def _unless(value: Column, missing: int) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import times
 from ..functions.geo import MILES_PER_DEGREE, distance, lon_scale, to_metric_units
+from ..settings import BROADCAST_MAX_ROWS
 from ..sources.store import checkpointed
 from .spatial import BOUND_MARGIN, _block_offsets, _finite, _grid_levels
 
@@ -70,7 +71,7 @@ def nearest_station_with_data(incidents: DataFrame, stations: DataFrame, observa
                  .withColumn("o", F.explode(_block_offsets()))
                  .select("meteostation_id", "station_lat", "station_lon",
                          (F.col("ci") + F.col("o.di")).alias("ci"), (F.col("cj") + F.col("o.dj")).alias("cj")))
-        cells = F.broadcast(cells) if 9 * n_stations <= 2_000_000 else cells
+        cells = F.broadcast(cells) if 9 * n_stations <= BROADCAST_MAX_ROWS else cells
         cand = (remaining.withColumn("ci", F.floor(to_metric_units("air_lat", metric) / g))
                 .withColumn("cj", F.floor(to_metric_units("air_lon", metric) / g))
                 .join(cells, ["ci", "cj"])

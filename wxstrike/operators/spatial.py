@@ -122,19 +122,24 @@ def nearest_per_point(points: DataFrame, stations: DataFrame, metric: str = "leg
 
     Returns airport_id, air_lat, air_lon, meteostation_id, station_lat, station_lon, distance.
     """
-    stations = checkpointed(stations.select("meteostation_id", "station_lat", "station_lon")
-                            .filter(_finite(F.col("station_lat")) & _finite(F.col("station_lon"))))
+    # The catalogue is a small, fixed table: it is re-read per level rather than stored.
+    stations = (stations.select("meteostation_id", "station_lat", "station_lon")
+                .filter(_finite(F.col("station_lat")) & _finite(F.col("station_lon"))))
+    finite = _finite(F.col("air_lat")) & _finite(F.col("air_lon"))
+    pts = checkpointed(points.select(*POINT_KEYS).distinct().withColumn("_finite", finite))
+    counts = pts.agg(F.count(F.when(F.col("_finite"), 1)).alias("finite"),
+                     F.count(F.when(~F.col("_finite"), 1)).alias("odd")).first()
     n_stations = stations.count()
-    pts = points.select(*POINT_KEYS).distinct()
-    finite_pts = checkpointed(pts.filter(_finite(F.col("air_lat")) & _finite(F.col("air_lon"))))
-    odd_pts = pts.filter(~(_finite(F.col("air_lat")) & _finite(F.col("air_lon"))))
+    finite_pts = pts.filter("_finite").drop("_finite")
 
     base = (band_rad or LINK_BAND_RAD) * (1.0 if metric == "legacy" else 180.0 / math.pi)
     levels = _grid_levels(finite_pts, stations, metric, base)
 
     settled: list[DataFrame] = []
-    remaining = finite_pts
+    remaining, n_remaining = finite_pts, counts["finite"]
     for k, g in enumerate(levels):
+        if n_remaining == 0:
+            break
         last = k == len(levels) - 1
         st = (stations
               .withColumn("ci", F.floor(to_metric_units("station_lat", metric) / g))
@@ -157,14 +162,23 @@ def nearest_per_point(points: DataFrame, stations: DataFrame, metric: str = "leg
         settled.append(best)
         if last:
             break
-        remaining = checkpointed(remaining.join(best.select(*POINT_KEYS), POINT_KEYS, "left_anti"))
-        if remaining.isEmpty():
+        n_settled = best.count()
+        if n_settled == n_remaining:
             break
+        remaining = checkpointed(remaining.join(best.select(*POINT_KEYS), POINT_KEYS, "left_anti"))
+        n_remaining -= n_settled
 
-    result = settled[0]
+    result = settled[0] if settled else None
     for part in settled[1:]:
         result = result.unionByName(part)
-    return result.unionByName(_non_finite_points(odd_pts, stations, metric, band_rad))
+    if counts["odd"]:
+        odd = _non_finite_points(pts.filter(~F.col("_finite")).drop("_finite"), stations, metric, band_rad)
+        result = odd if result is None else result.unionByName(odd)
+    if result is None:
+        empty = "airport_id string, air_lat double, air_lon double, meteostation_id string, " \
+                "station_lat double, station_lon double, distance double"
+        result = points.sparkSession.createDataFrame([], empty)
+    return result
 
 
 def _non_finite_points(odd_pts: DataFrame, stations: DataFrame, metric: str,

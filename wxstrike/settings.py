@@ -32,5 +32,6 @@ SERVICE_DATASET = "global-hourly"
 SERVICE_FORMAT = "json"
 SERVICE_ATTEMPTS = 3
 
-# Broadcast limits: a join side is broadcast only when a count proves it is below these.
-BROADCAST_MAX_ROWS = 2_000_000
+# Broadcast limit: a join side is broadcast only when a count proves it has at most this many
+# rows (narrow rows of a few tens of bytes, so the hashed side stays well under 100 MB).
+BROADCAST_MAX_ROWS = 500_000
