@@ -100,3 +100,11 @@ def test_file_names(spark):
     assert tuple(got[0]) == (2018, "72327013897") and tuple(got[1]) == (None, None)
     url = spark.range(1).select(files.observation_url("https://x/access", F.lit(2018), F.lit("007018")))
     assert url.first()[0] == "https://x/access/2018/007018.csv"
+
+
+def test_parse_timestamp_with_century_pivot(spark):
+    df = spark.createDataFrame([("01/02/95 13:05",), ("01/02/18 00:00",), ("bad",)], "t string")
+    got = [r[0] for r in df.select(times.parse_timestamp("t", "MM/dd/yy HH:mm", 30)).collect()]
+    assert got == [T(1995, 1, 2, 13, 5), T(2018, 1, 2, 0, 0), None]
+    plain = [r[0] for r in df.select(times.parse_timestamp("t", "MM/dd/yy HH:mm")).collect()]
+    assert plain[0] == T(2095, 1, 2, 13, 5)

@@ -93,3 +93,12 @@ def test_approximate_search_respects_its_bound(spark):
     want = brute(points, stations, "legacy", None)
     for k, (_, dist) in want.items():
         assert got[k]["distance"] <= 1.05 * dist + 1e-12
+
+
+def test_first_per_key(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("a", 3.0, "x"), ("a", 1.0, "y"), ("b", 2.0, "z"), ("a", 1.0, "w")],
+                               "k string, d double, s string")
+    got = {r["k"]: r["s"] for r in spatial.first_per_key(df, ["k"], [F.col("d"), F.col("s")]).collect()}
+    assert got == {"a": "w", "b": "z"}

@@ -100,6 +100,19 @@ def minutes(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(n)), F.lit(0))
 
 
+def parse_timestamp(text: str | Column, fmt: str, century_pivot: int | None = None) -> Column:
+    """Parse text with an explicit pattern into a timestamp_ntz; NULL when it does not parse.
+
+    With ``century_pivot`` a two-digit year ``yy`` (pattern ``yy``) is read as ``19yy`` when
+    ``yy`` is above the pivot and as ``20yy`` otherwise, instead of Spark's fixed 2000-2099.
+    """
+    parsed = F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
+    if century_pivot is None:
+        return parsed
+    shift = F.when(F.year(parsed) > 2000 + century_pivot, F.lit(-100)).otherwise(F.lit(0))
+    return parsed + F.make_ym_interval(shift, F.lit(0))
+
+
 def iso_timestamp(ts: str | Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss``, the format of the observation service."""
     return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss")
