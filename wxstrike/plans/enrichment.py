@@ -243,6 +243,16 @@ def match_rate_by_airport(spark: SparkSession, tables: str) -> DataFrame:
             .withColumn("match_rate", F.col("matched").cast("double") / F.col("incidents")))
 
 
+def monthly_match_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Per calendar month of the incident time: worklist incidents, how many found an observation,
+    and the share, to see whether coverage of the weather archive changes over time."""
+    enriched = enrich_incidents_with_weather(spark, tables, open_store(spark, None, "monthly-match-rate"))
+    month = F.trunc(F.to_date("raw_incidented_at"), "month").alias("month")
+    return (enriched.groupBy(month)
+            .agg(F.count(F.lit(1)).alias("incidents"), F.count("observed_at").alias("matched"))
+            .withColumn("match_rate", F.col("matched").cast("double") / F.col("incidents")))
+
+
 def flatten_enriched_weather(spark: SparkSession, tables: str) -> DataFrame:
     """The stored JSON observation of each enriched incident as plain weather columns."""
     enriched = attach_nearest_observation(spark, tables)

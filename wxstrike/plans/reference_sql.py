@@ -199,6 +199,11 @@ def reference_sql() -> dict[str, str]:
                    count(e.observed_at) / count(*) AS match_rate
             FROM enriched e JOIN staged s ON s.INDEX_NR = e.INDEX_NR
             GROUP BY s.airport_id, e.meteostation_id""",
+        "monthly_match_rate": "WITH" + _enriched("DATE").replace(
+            "\nSELECT w.INDEX_NR,", ",\nenriched AS (SELECT w.INDEX_NR,", 1) + """)
+            SELECT CAST(date_trunc('month', raw_incidented_at) AS DATE) AS month, count(*) AS incidents,
+                   count(observed_at) AS matched, count(observed_at) / count(*) AS match_rate
+            FROM enriched GROUP BY 1""",
         "dedupe_observations": """
             SELECT STATION, DATE, SOURCE, LATITUDE, LONGITUDE, ELEVATION, NAME, REPORT_TYPE, CALL_SIGN,
                    QUALITY_CONTROL, WND, CIG, VIS, TMP, DEW, SLP, count(*) AS copies
