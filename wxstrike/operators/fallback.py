@@ -47,12 +47,13 @@ def nearest_station_with_data(incidents: DataFrame, stations: DataFrame, observa
     observation time in the window; NULLs when no station qualifies.
     """
     metric = "legacy"
-    st = checkpointed(stations.select("meteostation_id", F.col("LAT").alias("station_lat"),
-                                      F.col("LON").alias("station_lon"))
-                      .filter(_finite(F.col("station_lat")) & _finite(F.col("station_lon"))))
+    # The catalogue is a small, fixed table: it is re-read per level rather than stored.
+    st = (stations.select("meteostation_id", F.col("LAT").alias("station_lat"), F.col("LON").alias("station_lon"))
+          .filter(_finite(F.col("station_lat")) & _finite(F.col("station_lon"))))
     inc = checkpointed(incidents.select("INDEX_NR", "air_lat", "air_lon", "started_at", "ended_at")
                        .filter(_finite(F.col("air_lat")) & _finite(F.col("air_lon"))))
-    bounds = inc.agg(F.min("started_at").alias("lo"), F.max("ended_at").alias("hi")).first()
+    bounds = inc.agg(F.min("started_at").alias("lo"), F.max("ended_at").alias("hi"),
+                     F.count(F.lit(1)).alias("n")).first()
     obs = observations
     if bounds["lo"] is not None:
         obs = obs.filter((F.col("DATE") >= F.lit(bounds["lo"]).cast("timestamp_ntz"))
@@ -63,8 +64,10 @@ def nearest_station_with_data(incidents: DataFrame, stations: DataFrame, observa
     points = inc.select(F.lit("").alias("airport_id"), "air_lat", "air_lon")
     levels = _grid_levels(points, st, metric, base_cell)
     settled: list[DataFrame] = []
-    remaining = inc
+    remaining, n_remaining = inc, bounds["n"]
     for k, g in enumerate(levels):
+        if n_remaining == 0:
+            break
         last = k == len(levels) - 1
         cells = (st.withColumn("ci", F.floor(to_metric_units("station_lat", metric) / g))
                  .withColumn("cj", F.floor(to_metric_units("station_lon", metric) / g))
@@ -102,10 +105,15 @@ def nearest_station_with_data(incidents: DataFrame, stations: DataFrame, observa
             F.col("b.key.distance").alias("distance"), F.col("b.first_at").alias("observed_at")))
         if last:
             break
-        remaining = checkpointed(remaining.join(best.select("INDEX_NR"), "INDEX_NR", "left_anti"))
-        if remaining.isEmpty():
+        n_settled = best.count()
+        if n_settled == n_remaining:
             break
+        remaining = checkpointed(remaining.join(best.select("INDEX_NR"), "INDEX_NR", "left_anti"))
+        n_remaining -= n_settled
 
+    if not settled:
+        return incidents.select("INDEX_NR", *[F.lit(None).cast(t).alias(c) for c, t in
+                                              zip(RESULT_COLUMNS[1:], ["string", "bigint", "double", "timestamp_ntz"])])
     found = settled[0]
     for part in settled[1:]:
         found = found.unionByName(part)

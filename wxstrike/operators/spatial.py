@@ -91,17 +91,29 @@ def _in_band(band_rad: float | None) -> Column:
 
 
 def _grid_levels(points: DataFrame, stations: DataFrame, metric: str, base_cell: float) -> list[float]:
-    """Cell sizes from ``base_cell`` up to one whose 3 x 3 block spans every finite coordinate."""
-    def extent(df: DataFrame, lat: str, lon: str) -> DataFrame:
-        u_lat, u_lon = to_metric_units(lat, metric), to_metric_units(lon, metric)
-        return df.select(F.when(_finite(u_lat), F.abs(u_lat)).alias("a"),
-                         F.when(_finite(u_lon), F.abs(u_lon)).alias("b"))
+    """Cell sizes for the search, from fine to one whose 3 x 3 block spans every finite coordinate.
 
-    both = extent(points, "air_lat", "air_lon").unionByName(extent(stations, "station_lat", "station_lon"))
-    row = both.agg(F.max(F.greatest("a", "b")).alias("m")).first()
+    The finest cell holds about a quarter of a station on average over the catalogue's bounding box (never
+    finer than ``base_cell``), so a dense catalogue is searched with small cells and a sparse one
+    does not climb through empty levels. Exactness does not depend on the sizes.
+    """
+    def extent(df: DataFrame, lat: str, lon: str, station: bool) -> DataFrame:
+        u_lat, u_lon = to_metric_units(lat, metric), to_metric_units(lon, metric)
+        ok = _finite(u_lat) & _finite(u_lon)
+        return df.select(F.when(ok, F.abs(u_lat)).alias("a"), F.when(ok, F.abs(u_lon)).alias("b"),
+                         F.when(ok & F.lit(station), u_lat).alias("slat"),
+                         F.when(ok & F.lit(station), u_lon).alias("slon"))
+
+    both = extent(points, "air_lat", "air_lon", False).unionByName(extent(stations, "station_lat", "station_lon", True))
+    row = both.agg(F.max(F.greatest("a", "b")).alias("m"), F.count("slat").alias("n"),
+                   (F.max("slat") - F.min("slat")).alias("h"), (F.max("slon") - F.min("slon")).alias("w")).first()
     span = float(row["m"] or 0.0)
-    levels = [base_cell]
-    while levels[-1] < 2.0 * span + base_cell:
+    first = base_cell
+    if row["n"]:
+        area = max(float(row["h"] or 0.0), base_cell) * max(float(row["w"] or 0.0), base_cell)
+        first = max(base_cell, 0.5 * math.sqrt(area / row["n"]))
+    levels = [first]
+    while levels[-1] < 2.0 * span + first:
         levels.append(levels[-1] * LEVEL_GROWTH)
     return levels
 
