@@ -83,9 +83,10 @@ def new_reports(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_reports(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert: one row per INDEX_NR of either table, the ``updates`` row winning.
 
-    Copies within one table are identical, so duplicates collapse with a distinct; then stored
-    rows whose id is in ``updates`` are dropped by an anti-join and the rest is unioned.
+    Copies within one table are identical, so one row per id is kept (keyed on INDEX_NR rather
+    than on all columns); then stored rows whose id is in ``updates`` are dropped by an anti-join
+    and the rest is unioned.
     """
-    fresh = updates.dropDuplicates()
-    kept = stored.dropDuplicates().join(fresh.select("INDEX_NR"), "INDEX_NR", "left_anti")
+    fresh = updates.dropDuplicates(["INDEX_NR"])
+    kept = stored.dropDuplicates(["INDEX_NR"]).join(fresh.select("INDEX_NR"), "INDEX_NR", "left_anti")
     return kept.unionByName(fresh)
