@@ -66,9 +66,13 @@ def observations_in_window(worklist: DataFrame, observations: DataFrame,
     """
     obs_columns = obs_columns or CORE_OBSERVATION_COLUMNS
     keep = list(dict.fromkeys(["STATION", "DATE"] + obs_columns))
-    wl = (worklist.withColumn("_hour", _window_hours("started_at", "ended_at")))
-    wl = sized_broadcast(wl)
-    bounds = worklist.agg(F.min("started_at").alias("lo"), F.max("ended_at").alias("hi")).first()
+    # One pass over the (small) worklist gives the exploded row count for the broadcast check and
+    # the time range for pruning the observation scan.
+    wl = worklist.withColumn("_hour", _window_hours("started_at", "ended_at"))
+    bounds = wl.agg(F.count(F.lit(1)).alias("n"), F.min("started_at").alias("lo"),
+                    F.max("ended_at").alias("hi")).first()
+    if bounds["n"] <= BROADCAST_MAX_ROWS:
+        wl = F.broadcast(wl)
     obs = observations.select(*keep)
     if bounds is not None and bounds["lo"] is not None:
         # A literal range on DATE reaches the Parquet scan and skips row groups outside it.

@@ -67,8 +67,8 @@ def high_watermark_of(enriched: DataFrame, default: dt.datetime = DEFAULT_WATERM
 
 def enrich_run(spark: SparkSession, full_worklist: DataFrame, observations: DataFrame, store: Store,
                resume: str = "keys", pick: str = "earliest", table: str = "enriched",
-               default_watermark: dt.datetime = DEFAULT_WATERMARK) -> int:
-    """Enrich the worklist rows not yet in ``table`` and append them; returns rows appended."""
+               default_watermark: dt.datetime = DEFAULT_WATERMARK) -> bool:
+    """Enrich the worklist rows not yet in ``table`` and append them; True when rows were appended."""
     if resume not in RESUME_MODES:
         raise ValueError(f"unknown resume mode {resume!r}; expected one of {RESUME_MODES}")
     enriched = store.read(spark, table, ENRICHED)
@@ -79,10 +79,10 @@ def enrich_run(spark: SparkSession, full_worklist: DataFrame, observations: Data
         todo = full_worklist.join(enriched.select("INDEX_NR"), "INDEX_NR", "left_anti")
     todo = checkpointed(todo)
     if todo.isEmpty():
-        return 0
+        return False
     rows = checkpointed(temporal.attach_observation(todo, observations, pick).select(*ENRICHED_COLUMNS))
     store.append(rows, table)
-    return rows.count()
+    return True
 
 
 def enrich_incidents_with_weather(spark: SparkSession, tables: str, store: Store | None = None,
