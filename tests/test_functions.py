@@ -108,3 +108,14 @@ def test_parse_timestamp_with_century_pivot(spark):
     assert got == [T(1995, 1, 2, 13, 5), T(2018, 1, 2, 0, 0), None]
     plain = [r[0] for r in df.select(times.parse_timestamp("t", "MM/dd/yy HH:mm")).collect()]
     assert plain[0] == T(2095, 1, 2, 13, 5)
+
+
+def test_read_table_with_bound_parameters(spark, sf001):
+    from wxstrike.sources.tables import read_table
+
+    cutoff = T(2018, 6, 30, 12, 0)
+    got = read_table(spark, sf001, "strike_reports", "INCIDENT_DATE > :cutoff AND TIME IS NOT NULL",
+                     {"cutoff": cutoff})
+    full = read_table(spark, sf001, "strike_reports")
+    want = full.filter((F.col("INCIDENT_DATE") > F.lit(cutoff).cast("timestamp_ntz")) & F.col("TIME").isNotNull())
+    assert got.columns == full.columns and got.count() == want.count() > 0

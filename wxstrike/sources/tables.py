@@ -15,9 +15,18 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read input table ``name`` from the folder ``tables`` with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
+def read_table(spark: SparkSession, tables: str, name: str, where: str | None = None,
+               args: dict | None = None) -> DataFrame:
+    """Read input table ``name`` from the folder ``tables`` with its fixed schema.
+
+    ``where`` is an optional SQL condition with named parameters bound from ``args``, for example
+    ``read_table(spark, tables, "strike_reports", "INCIDENT_DATE > :cutoff", {"cutoff": day})``.
+    Values are bound, never pasted into the text, and the condition still reaches the scan.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables, name))
+    if where is None:
+        return df
+    return spark.sql(f"SELECT * FROM {{table}} WHERE {where}", args=args or {}, table=df)
 
 
 def strike_reports(spark: SparkSession, tables: str) -> DataFrame:
