@@ -119,3 +119,10 @@ def test_read_table_with_bound_parameters(spark, sf001):
     full = read_table(spark, sf001, "strike_reports")
     want = full.filter((F.col("INCIDENT_DATE") > F.lit(cutoff).cast("timestamp_ntz")) & F.col("TIME").isNotNull())
     assert got.columns == full.columns and got.count() == want.count() > 0
+
+
+def test_strict_time_classes(spark):
+    df = spark.createDataFrame([(c[0],) for c in TIME_CASES], "TIME string")
+    got = [r[0] for r in df.select(times.time_class("TIME", "strict")).collect()]
+    want = ["missing" if c[0] is None else ("ok" if c[2] else "bad_pattern") for c in TIME_CASES]
+    assert got == want

@@ -54,13 +54,20 @@ def clock_minute(time: str | Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
-def time_class(time: str | Column) -> Column:
-    """One of ``ok``, ``missing``, ``bad_pattern`` or ``unparseable`` for every row."""
+def time_class(time: str | Column, mode: str = "lenient") -> Column:
+    """One of ``ok``, ``missing``, ``bad_pattern`` or ``unparseable`` for every row.
+
+    ``mode='strict'`` accepts only an exact ``HH:MM`` (which always parses) instead of the
+    lenient pattern.
+    """
+    if mode not in ("lenient", "strict"):
+        raise ValueError(f"unknown mode {mode!r}")
     t = _col(time)
     h, m = clock_hour(t), clock_minute(t)
+    accepted = matches_lenient(t) if mode == "lenient" else matches_strict(t)
     return (
         F.when(t.isNull(), F.lit("missing"))
-        .when(~matches_lenient(t), F.lit("bad_pattern"))
+        .when(~accepted, F.lit("bad_pattern"))
         .when(h.isNull() | m.isNull() | (h > 23) | (m > 59), F.lit("unparseable"))
         .otherwise(F.lit("ok"))
     )

@@ -34,14 +34,14 @@ def valid_times(reports: DataFrame, mode: str = "lenient") -> DataFrame:
     return reports.filter(F.coalesce(cond, F.lit(False)))
 
 
-def with_time_class(reports: DataFrame, column: str = "reason") -> DataFrame:
+def with_time_class(reports: DataFrame, column: str = "reason", mode: str = "lenient") -> DataFrame:
     """Add the time class (ok, missing, bad_pattern, unparseable) of every row."""
-    return reports.withColumn(column, times.time_class("TIME"))
+    return reports.withColumn(column, times.time_class("TIME", mode))
 
 
-def quarantined_times(reports: DataFrame) -> DataFrame:
+def quarantined_times(reports: DataFrame, mode: str = "lenient") -> DataFrame:
     """Rows whose time is not ok, with their reason: the quarantine side table."""
-    return (with_time_class(reports)
+    return (with_time_class(reports, mode=mode)
             .filter(F.col("reason") != "ok")
             .select("INDEX_NR", "TIME", "reason"))
 
