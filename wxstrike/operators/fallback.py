@@ -59,10 +59,9 @@ def nearest_station_with_data(incidents: DataFrame, stations: DataFrame, observa
         obs = obs.filter((F.col("DATE") >= F.lit(bounds["lo"]).cast("timestamp_ntz"))
                          & (F.col("DATE") <= F.lit(bounds["hi"]).cast("timestamp_ntz")))
     hours = checkpointed(station_hours(obs))
-    n_stations = st.count()
-
     points = inc.select(F.lit("").alias("airport_id"), "air_lat", "air_lon")
-    levels = _grid_levels(points, st, metric, base_cell)
+    levels, counts = _grid_levels(points, st, metric, base_cell)
+    n_stations = counts["stations"]
     settled: list[DataFrame] = []
     remaining, n_remaining = inc, bounds["n"]
     for k, g in enumerate(levels):

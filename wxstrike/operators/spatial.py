@@ -90,23 +90,29 @@ def _in_band(band_rad: float | None) -> Column:
     return (ra >= rs - band_rad) & (ra <= rs + band_rad)
 
 
-def _grid_levels(points: DataFrame, stations: DataFrame, metric: str, base_cell: float) -> list[float]:
+def _grid_levels(points: DataFrame, stations: DataFrame, metric: str, base_cell: float) -> tuple[list[float], dict]:
     """Cell sizes for the search, from fine to one whose 3 x 3 block spans every finite coordinate.
 
     The finest cell holds about a quarter of a station on average over the catalogue's bounding box (never
     finer than ``base_cell``), so a dense catalogue is searched with small cells and a sparse one
     does not climb through empty levels. Exactness does not depend on the sizes.
+
+    The same single aggregate also returns the counts the search needs: finite stations, and
+    positions with finite and with non-finite coordinates.
     """
     def extent(df: DataFrame, lat: str, lon: str, station: bool) -> DataFrame:
         u_lat, u_lon = to_metric_units(lat, metric), to_metric_units(lon, metric)
         ok = _finite(u_lat) & _finite(u_lon)
         return df.select(F.when(ok, F.abs(u_lat)).alias("a"), F.when(ok, F.abs(u_lon)).alias("b"),
                          F.when(ok & F.lit(station), u_lat).alias("slat"),
-                         F.when(ok & F.lit(station), u_lon).alias("slon"))
+                         F.when(ok & F.lit(station), u_lon).alias("slon"),
+                         F.when(F.lit(not station), ok).alias("pok"))
 
     both = extent(points, "air_lat", "air_lon", False).unionByName(extent(stations, "station_lat", "station_lon", True))
     row = both.agg(F.max(F.greatest("a", "b")).alias("m"), F.count("slat").alias("n"),
-                   (F.max("slat") - F.min("slat")).alias("h"), (F.max("slon") - F.min("slon")).alias("w")).first()
+                   (F.max("slat") - F.min("slat")).alias("h"), (F.max("slon") - F.min("slon")).alias("w"),
+                   F.count(F.when(F.col("pok"), 1)).alias("finite"),
+                   F.count(F.when(~F.col("pok"), 1)).alias("odd")).first()
     span = float(row["m"] or 0.0)
     first = base_cell
     if row["n"]:
@@ -115,7 +121,7 @@ def _grid_levels(points: DataFrame, stations: DataFrame, metric: str, base_cell:
     levels = [first]
     while levels[-1] < 2.0 * span + first:
         levels.append(levels[-1] * LEVEL_GROWTH)
-    return levels
+    return levels, {"stations": row["n"], "finite": row["finite"], "odd": row["odd"]}
 
 
 def _broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
@@ -139,13 +145,11 @@ def nearest_per_point(points: DataFrame, stations: DataFrame, metric: str = "leg
                 .filter(_finite(F.col("station_lat")) & _finite(F.col("station_lon"))))
     finite = _finite(F.col("air_lat")) & _finite(F.col("air_lon"))
     pts = checkpointed(points.select(*POINT_KEYS).distinct().withColumn("_finite", finite))
-    counts = pts.agg(F.count(F.when(F.col("_finite"), 1)).alias("finite"),
-                     F.count(F.when(~F.col("_finite"), 1)).alias("odd")).first()
-    n_stations = stations.count()
     finite_pts = pts.filter("_finite").drop("_finite")
 
     base = (band_rad or LINK_BAND_RAD) * (1.0 if metric == "legacy" else 180.0 / math.pi)
-    levels = _grid_levels(finite_pts, stations, metric, base)
+    levels, counts = _grid_levels(pts, stations, metric, base)
+    n_stations = counts["stations"]
 
     settled: list[DataFrame] = []
     remaining, n_remaining = finite_pts, counts["finite"]
