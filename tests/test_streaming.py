@@ -92,3 +92,15 @@ def test_upsert_and_enrich(spark, sf001, store):
     want = temporal.attach_observation(temporal.build_worklist(inc.staged_incidents(reports), links), obs)
     assert got.count() == got.select("INDEX_NR").distinct().count()
     assert same(got, want)
+
+
+def test_table_stream_reads_file_and_folder_tables(spark, sf001, store):
+    import shutil
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    shutil.copy(os.path.join(sf001, "load_ledger.parquet"), os.path.join(folder, "load_ledger.parquet"))
+    src.api_responses(spark, sf001).repartition(3).write.parquet(os.path.join(folder, "api_responses.parquet"))
+    ledger = jobs.load_duration(jobs.table_stream(spark, folder, "load_ledger"), store, store.path("_a")).first()[0]
+    assert ledger == pytest.approx(observations.service_load_duration(spark, sf001).first()[0])
+    got = jobs.service_outcomes(jobs.table_stream(spark, folder, "api_responses"), store, store.path("_b"))
+    assert same(got, service.request_outcomes(src.api_responses(spark, sf001)))

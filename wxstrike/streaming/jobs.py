@@ -28,6 +28,7 @@ from ..operators import incidents as inc
 from ..operators import service, temporal
 from ..schemas import ENRICHED, TABLE_SCHEMAS
 from ..settings import CORE_OBSERVATION_COLUMNS
+from ..sources import tables as src
 from ..sources.store import Store, checkpointed
 
 # How late an observation may arrive and still be counted, by default.
@@ -36,10 +37,18 @@ _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def table_stream(spark: SparkSession, tables: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Input table ``name`` of the folder ``tables`` read as a file stream with its fixed schema."""
-    return (spark.readStream.schema(TABLE_SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet").option("maxFilesPerTrigger", files_per_batch)
-            .parquet(tables))
+    """Input table ``name`` of the folder ``tables`` read as a file stream with its fixed schema.
+
+    A table stored as a folder of part files is streamed from that folder, ``files_per_batch``
+    files per micro-batch; a table stored as one file is picked from ``tables`` by its name.
+    """
+    path = src.table_path(tables, name)
+    files = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if single:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
