@@ -2,7 +2,7 @@
 
 Two flat-earth distances are offered:
 
-* ``legacy``: the link job's historical formula. It converts coordinates to radians and then
+* ``legacy``: the link job's default formula. It converts coordinates to radians and then
   applies constants meant for degrees (69.1 miles per degree, cosine of latitude / 57.3), so its
   unit is not miles and it barely scales longitude. It decides which station wins, so it stays
   the default.

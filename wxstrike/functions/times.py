@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The lenient pattern the pipeline has always used to accept a clock time. Its alternation sits
+# The lenient pattern used by default to accept a clock time. Its alternation sits
 # at top level, so text may precede an hour 00-19 and follow an hour 20-23.
 LENIENT_TIME_PATTERN = r"(?s)\A(?:.*[01][0-9]:[0-5][0-9]|2[0-3]:[0-5][0-9].*)\z"
 # A strict alternative: exactly HH:MM.

@@ -2,7 +2,7 @@
 
 The enriched table is append-only. A run enriches only incidents not yet stored, either by
 report id (``resume='keys'``, the recommended mode, which also picks up late and tied reports) or
-after the latest stored incident time (``resume='watermark'``, the historical behaviour, which
+after the latest stored incident time (``resume='watermark'``, compatible with earlier runs, which
 skips new reports at or before that time). Rows are materialised (checkpointed) before they are
 appended, so a retried task or stage cannot append different rows, and a rerun appends nothing.
 """

@@ -1,6 +1,6 @@
 """Default parameters of the jobs.
 
-Each default is the value the enrichment pipeline has always used; every job takes it as a
+Each default keeps results comparable with earlier enrichment runs; every job takes it as a
 parameter so a user can change it.
 """
 
