@@ -207,7 +207,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id long, score double, predicted int, passages {PASSAGES}")
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, limit: int = 20_000) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, limit: int = 6_000) -> DataFrame:
     """Train on at most ``limit`` labelled rows that ``allowed`` admits, then score every document."""
     sample = labelled_sample(docs, labels, "toxic", F.lit(True) if allowed is None else allowed, limit)
     return score_toxicity(docs, fit(sample))
