@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstrike.llm import quality_rules, quality_svm, toxicity
+from wxstrike.llm import near_duplicates, quality_rules, quality_svm, toxicity
 from wxstrike.llm.learning import remainder
 from wxstrike.sources.tables import table_path
 
@@ -32,3 +32,8 @@ def apply_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Counts, base verdict and final verdict of the quality rules for every document."""
     judged = quality_rules.quality_rules(read(spark, tables, "documents"), read(spark, tables, "labels"))
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "quality")
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The component of near duplicates that each document belongs to, and which one of it stays."""
+    return near_duplicates.near_duplicates(read(spark, tables, "documents"))

@@ -147,3 +147,30 @@ def last_items(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     out[1:] = values[:-1]
     out[offsets[:-1][np.diff(offsets) > 0]] = 0
     return out
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup batches sorted by ``key`` so that no group is split; with each table, where its groups start.
+
+    For groups of a known bound: the rows of one group are held until the next begins.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut or (held and held[-1].column(key)[-1].as_py() != keys[0]):
+            rows = pa.Table.from_batches([*held, batch.slice(0, cut)])
+            if rows.num_rows:
+                yield rows, _group_starts(rows, key)
+            held, cut = [], cut
+        held.append(batch.slice(cut))
+    if held:
+        rows = pa.Table.from_batches(held)
+        yield rows, _group_starts(rows, key)
+
+
+def _group_starts(rows: pa.Table, key: str) -> np.ndarray:
+    keys = rows.column(key).to_numpy()
+    return np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
