@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstrike.llm import near_duplicates, quality_rules, quality_svm, toxicity
+from wxstrike.llm import near_duplicates, quality_rules, quality_svm, repeated_bytes, toxicity
 from wxstrike.llm.learning import remainder
 from wxstrike.sources.tables import table_path
 
@@ -37,3 +37,9 @@ def apply_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The component of near duplicates that each document belongs to, and which one of it stays."""
     return near_duplicates.near_duplicates(read(spark, tables, "documents"))
+
+
+def remove_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of every document once passages that stand elsewhere too are cut out."""
+    cut = repeated_bytes.remove_repeated_bytes(read(spark, tables, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
