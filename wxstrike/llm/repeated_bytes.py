@@ -2,14 +2,15 @@
 
 A suffix is known by the fingerprint of its leading bytes, and a suffix array holds suffixes in the order of
 their fingerprints; that is enough to find equal beginnings. Sorting every suffix of a corpus would move many
-times its size, so the search has two steps:
+times its size, so the search narrows in steps:
 
 1. Sampled suffixes. Each 200-byte window elects the lowest-ranked 40-byte string inside it. Equal windows
    elect equal strings, so only neighbouring windows around a string that was elected in two places can
    be repeated. Whole runs of windows with equal content are settled here.
-2. All suffixes of the distinct runs that remain, which lie at the edges of repeated passages.
+2. The distinct runs that remain lie at the edges of repeated passages. They are searched again with 160-byte
+   strings, which form shorter runs, and what then remains suffix by suffix.
 
-In both steps every task keeps a logarithmic family of arrays for its range of fingerprints: a new batch is
+In each step every task keeps a logarithmic family of arrays for its range of fingerprints: a new batch is
 sorted, merge-scanned against the levels for matches, and levels of about equal size merge.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxstrike.llm.text import Texts, slices
@@ -27,7 +28,7 @@ from wxstrike.settings import BROADCAST_MAX_ROWS
 from wxstrike.sources.store import checkpointed
 
 LENGTH = 200
-ANCHOR = 40
+ANCHORS = (40, 160, LENGTH)  # bytes of the elected strings, step by step
 _PLACE = np.uint64(2**31 - 1)  # the low bits of a rank hold the place in the slice
 
 
@@ -77,34 +78,39 @@ def matching(suffixes: DataFrame) -> DataFrame:
     return suffixes.repartition(names[0]).mapInArrow(scan, ", ".join(f"{c} long" for c in names))
 
 
-def window_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows that elect the same string: first start, number, string, content.
+def window_runs(texts: Texts, at: np.ndarray, part: np.ndarray, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows of one part that elect the same string: index of the first, number, string, content.
 
     All windows of a run differ, since equal ones elect strings at different places.
     """
-    none = np.zeros(0, np.int64)
-    counts = np.maximum(np.diff(texts.offsets) - LENGTH + 1, 0)
-    if not counts.any():
-        return none, none, none, none
-    places = np.arange(len(texts.data) - ANCHOR + 1)
-    strings = texts.spans(places, places + ANCHOR)
+    if not len(at):
+        return (np.zeros(0, np.int64),) * 4
+    places = np.arange(len(texts.data) - anchor + 1)
+    strings = texts.spans(places, places + anchor)
     rank = (strings & ~_PLACE) | places.astype(np.uint64)
-    width, reach = 1, LENGTH - ANCHOR + 1
+    width, reach = 1, LENGTH - anchor + 1
     while 2 * width <= reach:
         rank, width = np.minimum(rank[:-width], rank[width:]), 2 * width
     rank = np.minimum(rank[: len(rank) - (reach - width)], rank[reach - width :])
-    at = np.arange(counts.sum()) + np.repeat(texts.offsets[:-1] - (np.cumsum(counts) - counts), counts)
     elected = (rank[at] & _PLACE).astype(np.int64)
-    first = np.flatnonzero(np.append(True, (elected[1:] != elected[:-1]) | (at[1:] != at[:-1] + 1)))
+    first = np.flatnonzero(np.append(True, (elected[1:] != elected[:-1]) | (part[1:] != part[:-1])))
     size = np.diff(np.append(first, len(at)))
-    start = at[first]
-    return start, size, strings[elected[first]].view(np.int64), texts.spans(start, start + size - 1 + LENGTH).view(np.int64)
+    return first, size, strings[elected[first]].view(np.int64), texts.spans(at[first], at[first] + size - 1 + LENGTH).view(np.int64)
+
+
+def document_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs over all windows of each document: document, start in it, number, string, content."""
+    counts = np.maximum(np.diff(texts.offsets) - LENGTH + 1, 0)
+    at = np.arange(counts.sum()) + np.repeat(texts.offsets[:-1] - (np.cumsum(counts) - counts), counts)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    first, size, anchor, content = window_runs(texts, at, owner, ANCHORS[0])
+    return owner[first], at[first] - texts.offsets[owner[first]], size, anchor, content
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch.column("text")):
-            keys, copies = np.unique(window_runs(texts)[2], return_counts=True)
+            keys, copies = np.unique(document_runs(texts)[3], return_counts=True)
             yield pa.record_batch([pa.array(np.concatenate([keys, keys[copies > 1]]))], ["anchor"])  # two stand for many
 
 
@@ -112,33 +118,71 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = batch.column("row").to_numpy()
         for texts in slices(batch.column("text")):
-            start, size, anchor, content = window_runs(texts)
-            owner = np.searchsorted(texts.offsets, start, "right") - 1
-            yield pa.record_batch([pa.array(x) for x in (anchor, content, rows[texts.first + owner], start - texts.offsets[owner], size)], ["anchor", "content", "row", "start", "size"])
+            owner, start, size, anchor, content = document_runs(texts)
+            yield pa.record_batch([pa.array(x) for x in (anchor, content, rows[texts.first + owner], start, size)], ["anchor", "content", "row", "start", "size"])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        runs = batch.column("runs").to_pylist()
-        for texts in slices(batch.column("text")):
-            own = [(r["content"], texts.offsets[i] + r["start"], r["size"]) for i in range(len(texts)) for r in runs[texts.first + i]]
-            content, start, size = np.array(own, np.int64).T
-            step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            start = np.repeat(start, size) + step
-            yield pa.record_batch([pa.array(texts.spans(start, start + LENGTH).view(np.int64)), pa.array(np.repeat(content, size)), pa.array(step)], ["suffix", "content", "step"])
+INNER = ["anchor", "content", "parent", "step", "row", "start", "size"]
+
+
+def _inner_runs(anchor: int):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs, rows = batch.column("runs").to_pylist(), batch.column("row").to_numpy()
+            for texts in slices(batch.column("text")):
+                own = [(r["content"], i, r["start"], r["size"]) for i in range(len(texts)) for r in runs[texts.first + i]]
+                parent, owner, start, size = np.array(own, np.int64).T
+                part = np.repeat(np.arange(len(size)), size)
+                step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                first, count, elected, content = window_runs(texts, (texts.offsets[owner] + start)[part] + step, part, anchor)
+                part, step = part[first], step[first]
+                yield pa.record_batch([pa.array(x) for x in (elected, content, parent[part], step, rows[texts.first + owner[part]], start[part] + step, count)], INNER)
+
+    return search
+
+
+def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Contents that occur more than once, as (content, step, size), and by document one run of each content still open."""
+    contents = checkpointed(runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "size")).alias("first")))
+    mixed = contents.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 and least = 1")
+    edges = contents.join(mixed, "anchor").groupBy("first.row").agg(F.collect_list(F.struct("content", "first.start", "first.size")).alias("runs"))
+    return contents.where("copies > 1").select("content", F.lit(0).cast("long").alias("step"), "first.size"), checkpointed(edges)
+
+
+def _joined_steps(steps: DataFrame) -> DataFrame:
+    """Neighbouring windows of a run, at most 161 of them, as ranges (content, step, size)."""
+    place = F.row_number().over(Window.partitionBy("content").orderBy("step"))
+    ranges = steps.withColumn("range", F.col("step") - place).groupBy("content", "range")
+    return ranges.agg(F.min("step").alias("step"), F.count("*").alias("size")).drop("range")
+
+
+def _verdicts(whole: DataFrame, parts: DataFrame) -> DataFrame:
+    """Runs repeated as a whole need no parts."""
+    return whole.union(parts.join(whole.select("content"), "content", "left_anti"))
+
+
+def _search_edges(docs: DataFrame, edges: DataFrame, anchors: tuple[int, ...]) -> DataFrame:
+    """Repeated windows inside the given runs, as (content of the run, step, size)."""
+    inner = _attach(docs, edges, rest=False).select("text", "row", "runs").mapInArrow(_inner_runs(anchors[0]), ", ".join(f"{c} long" for c in INNER))
+    if anchors[0] == LENGTH:
+        return _joined_steps(matching(inner.select("anchor", "parent", "step")).select(F.col("parent").alias("content"), "step").distinct())
+    inner = checkpointed(matching(inner))
+    whole, open_runs = _settle(inner)
+    found = _verdicts(whole, _search_edges(docs, open_runs, anchors[1:])).withColumnsRenamed({"step": "more", "size": "n"})
+    return inner.join(found, "content").select(F.col("parent").alias("content"), (F.col("step") + F.col("more")).alias("step"), F.col("n").alias("size"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, rows = batch.column("runs").to_pylist(), []
+        found, rows = batch.column("found").to_pylist(), []
         for texts in slices(batch.column("text")):
             for i in range(len(texts)):
                 data = texts.data[texts.offsets[i] : texts.offsets[i + 1]]
                 edges = np.zeros(len(data) + 1, np.int32)
-                for run in found[texts.first + i] or ():
-                    steps = np.arange(run["size"]) if run["steps"] is None else np.unique(run["steps"])
-                    np.add.at(edges, run["start"] + steps, 1)
-                    np.subtract.at(edges, run["start"] + steps + LENGTH, 1)
+                if found[texts.first + i]:
+                    start, size = np.array([(x["start"], x["size"]) for x in found[texts.first + i]]).T
+                    np.add.at(edges, start, 1)
+                    np.subtract.at(edges, start + size - 1 + LENGTH, 1)
                 gone = np.cumsum(edges)[:-1] > 0
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
                 rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
@@ -146,15 +190,15 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, removed, spans)), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _attach(docs: DataFrame, runs: DataFrame, rest: bool) -> DataFrame:
-    """Documents with their ``runs``; with ``rest``, the others too.
+def _attach(docs: DataFrame, found: DataFrame, rest: bool) -> DataFrame:
+    """Documents with what was found in them; with ``rest``, the others too.
 
     While the ids of the documents concerned are few enough to broadcast, only those texts are shuffled.
     """
-    if runs.count() > BROADCAST_MAX_ROWS:
-        return docs.join(runs, "row", "left" if rest else "inner")
-    ids = F.broadcast(runs.select("row"))
-    out = docs.join(ids, "row", "left_semi").join(runs, "row")
+    if found.count() > BROADCAST_MAX_ROWS:
+        return docs.join(found, "row", "left" if rest else "inner")
+    ids = F.broadcast(found.select("row"))
+    out = docs.join(ids, "row", "left_semi").join(found, "row")
     if rest:
         out = out.unionByName(docs.join(ids, "row", "left_anti"), allowMissingColumns=True)
     return out
@@ -172,15 +216,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     anchors = matching(docs.select("text").mapInArrow(_anchors, "anchor long")).distinct()
     runs = docs.select("text", "row").mapInArrow(_runs, "anchor long, content long, row long, start long, size long")
     runs = checkpointed(runs.join(anchors, "anchor"))
-
-    contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "size")).alias("first"))
-    contents = checkpointed(contents)
-    mixed = contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    edges = contents.join(mixed, "anchor").groupBy("first.row").agg(F.collect_list(F.struct("content", "first.start", "first.size")).alias("runs"))
-    suffixes = _attach(docs.select("text", "row").distinct(), checkpointed(edges), rest=False).select("text", "runs").mapInArrow(_suffixes, "suffix long, content long, step long")
-    partly = matching(suffixes).groupBy("content").agg(F.collect_set(F.col("step").cast("int")).alias("steps"))
-
-    whole = contents.where("copies > 1").select("content").distinct()
-    verdicts = whole.withColumn("steps", F.lit(None).cast("array<int>")).union(partly.join(whole, "content", "left_anti"))
-    found = runs.join(verdicts, "content").groupBy("row").agg(F.collect_list(F.struct("start", "size", "steps")).alias("runs"))
-    return _attach(docs, checkpointed(found), rest=True).select("doc_id", "text", "runs").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    whole, edges = _settle(runs)
+    repeated = _verdicts(whole, _search_edges(docs, edges, ANCHORS[1:])).withColumnRenamed("size", "n")
+    found = runs.join(repeated, "content").groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("step")).alias("start"), F.col("n").alias("size"))).alias("found"))
+    return _attach(docs, checkpointed(found), rest=True).select("doc_id", "text", "found").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
