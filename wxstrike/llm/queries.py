@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstrike.llm import near_duplicates, quality_rules, quality_svm, repeated_bytes, toxicity
+from wxstrike.llm import mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, toxicity
 from wxstrike.llm.learning import remainder
 from wxstrike.sources.tables import table_path
 
@@ -43,3 +43,8 @@ def remove_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """What stays of every document once passages that stand elsewhere too are cut out."""
     cut = repeated_bytes.remove_repeated_bytes(read(spark, tables, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a weighted mix of all sources takes from each document."""
+    return mixing.taken_words(mixing.mix_sources(read(spark, tables, "documents")))
