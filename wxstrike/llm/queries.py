@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstrike.llm import mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, toxicity
+from wxstrike.llm import mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, sentencepiece, toxicity
 from wxstrike.llm.learning import remainder
 from wxstrike.sources.tables import table_path
 
@@ -48,3 +50,15 @@ def remove_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     return mixing.taken_words(mixing.mix_sources(read(spark, tables, "documents")))
+
+
+def piece_model() -> str:
+    """The SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Piece numbers of every document, and whether decoding them gives the text back."""
+    model = piece_model()
+    both = sentencepiece.decode(sentencepiece.encode(read(spark, tables, "documents"), model), model)
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
