@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstrike.llm import mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, sentencepiece, toxicity
+from wxstrike.llm import main_text, mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, sentencepiece, top_k, toxicity
 from wxstrike.llm.learning import remainder
 from wxstrike.sources.tables import table_path
 
@@ -62,3 +62,13 @@ def encode_pieces(spark: SparkSession, tables: str) -> DataFrame:
     model = piece_model()
     both = sentencepiece.decode(sentencepiece.encode(read(spark, tables, "documents"), model), model)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return top_k.top_k(read(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of every web page, without the page around it."""
+    return main_text.main_text(read(spark, tables, "pages"))
