@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstrike.llm import main_text, mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, sentencepiece, top_k, toxicity
+from wxstrike.llm import fuzzy_passages, main_text, mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, sentencepiece, top_k, toxicity
 from wxstrike.llm.learning import remainder
 from wxstrike.sources.tables import table_path
 
@@ -72,3 +72,8 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
     """The article of every web page, without the page around it."""
     return main_text.main_text(read(spark, tables, "pages"))
+
+
+def find_fuzzy_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages that documents share nearly word for word."""
+    return fuzzy_passages.fuzzy_passages(read(spark, tables, "documents"))
