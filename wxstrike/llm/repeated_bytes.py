@@ -187,7 +187,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
                 rows.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
         n, removed, spans, kept = zip(*rows, strict=True) if rows else ((), (), (), ())
-        yield pa.record_batch([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, removed, spans)), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        own = batch.drop_columns(["text", "found"])
+        yield pa.record_batch([*own.columns, *(pa.array(x, pa.int64()) for x in (n, removed, spans)), pa.array(kept, pa.binary())], [*own.schema.names, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def _attach(docs: DataFrame, found: DataFrame, rest: bool) -> DataFrame:
@@ -204,19 +205,32 @@ def _attach(docs: DataFrame, found: DataFrame, rest: bool) -> DataFrame:
     return out
 
 
-def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and the kept bytes of every document.
+def remove_repeated_bytes(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns to ``carry``, n_bytes, n_removed, n_spans and the kept bytes of every document.
 
     A byte goes if a 200-byte string that covers it also starts anywhere else, in the same document or another,
     judged on the texts as given; strings never cross documents. A null text is empty. Repeated rows are
     copies of each other and lose everything from 200 bytes on. Cuts fall between bytes, so ``kept`` may
     hold parts of characters.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    own = ["doc_id", *carry]
+    schema = f"{docs.select(own).schema.simpleString()[7:-1]},n_bytes:long,n_removed:long,n_spans:long,kept:binary"
+    docs = docs.select(*own, "text", F.xxhash64("doc_id", "text").alias("row"))
     anchors = matching(docs.select("text").mapInArrow(_anchors, "anchor long")).distinct()
     runs = docs.select("text", "row").mapInArrow(_runs, "anchor long, content long, row long, start long, size long")
     runs = checkpointed(runs.join(anchors, "anchor"))
     whole, edges = _settle(runs)
     repeated = _verdicts(whole, _search_edges(docs, edges, ANCHORS[1:])).withColumnRenamed("size", "n")
     found = runs.join(repeated, "content").groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("step")).alias("start"), F.col("n").alias("size"))).alias("found"))
-    return _attach(docs, checkpointed(found), rest=True).select("doc_id", "text", "found").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return _attach(docs, checkpointed(found), rest=True).select(*own, "text", "found").mapInArrow(_remove, schema)
+
+
+def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+    """Documents with what is left of their texts; characters that a cut went through go too.
+
+    A document left without any text goes, and so do replacement characters, which mark such cuts. n_chars becomes
+    the new length.
+    """
+    cut = remove_repeated_bytes(docs, ("lang", "source"))
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    return cut.select("doc_id", text.alias("text"), "lang", "source").where("text != ''").withColumn("n_chars", F.length("text").cast("long"))
