@@ -30,6 +30,7 @@ from wxstrike.sources.store import checkpointed
 LENGTH = 200
 ANCHORS = (40, 160, LENGTH)  # bytes of the elected strings, step by step
 _PLACE = np.uint64(2**31 - 1)  # the low bits of a rank hold the place in the slice
+_SPAN = 2**32  # a span is one number: its start times this, plus its size
 
 
 class SuffixLevels:
@@ -119,10 +120,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = batch.column("row").to_numpy()
         for texts in slices(batch.column("text")):
             owner, start, size, anchor, content = document_runs(texts)
-            yield pa.record_batch([pa.array(x) for x in (anchor, content, rows[texts.first + owner], start, size)], ["anchor", "content", "row", "start", "size"])
+            yield pa.record_batch([pa.array(x) for x in (anchor, content, rows[texts.first + owner], start * _SPAN + size)], ["anchor", "content", "row", "span"])
 
 
-INNER = ["anchor", "content", "parent", "step", "row", "start", "size"]
+INNER = ["anchor", "content", "parent", "step", "row", "span"]
 
 
 def _inner_runs(anchor: int):
@@ -130,30 +131,31 @@ def _inner_runs(anchor: int):
         for batch in batches:
             runs, rows = batch.column("runs").to_pylist(), batch.column("row").to_numpy()
             for texts in slices(batch.column("text")):
-                own = [(r["content"], i, r["start"], r["size"]) for i in range(len(texts)) for r in runs[texts.first + i]]
-                parent, owner, start, size = np.array(own, np.int64).T
+                own = [(r["content"], i, r["span"]) for i in range(len(texts)) for r in runs[texts.first + i]]
+                parent, owner, span = np.array(own, np.int64).T
+                start, size = np.divmod(span, _SPAN)
                 part = np.repeat(np.arange(len(size)), size)
                 step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 first, count, elected, content = window_runs(texts, (texts.offsets[owner] + start)[part] + step, part, anchor)
                 part, step = part[first], step[first]
-                yield pa.record_batch([pa.array(x) for x in (elected, content, parent[part], step, rows[texts.first + owner[part]], start[part] + step, count)], INNER)
+                yield pa.record_batch([pa.array(x) for x in (elected, content, parent[part], step, rows[texts.first + owner[part]], (start[part] + step) * _SPAN + count)], INNER)
 
     return search
 
 
 def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Contents that occur more than once, as (content, step, size), and by document one run of each content still open."""
-    contents = checkpointed(runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "size")).alias("first")))
+    contents = checkpointed(runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "span")).alias("first")))
     mixed = contents.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("least")).where("kinds > 1 and least = 1")
-    edges = contents.join(mixed, "anchor").groupBy("first.row").agg(F.collect_list(F.struct("content", "first.start", "first.size")).alias("runs"))
-    return contents.where("copies > 1").select("content", F.lit(0).cast("long").alias("step"), "first.size"), checkpointed(edges)
+    edges = contents.join(mixed, "anchor").groupBy("first.row").agg(F.collect_list(F.struct("content", "first.span")).alias("runs"))
+    return contents.where("copies > 1").select("content", F.lit(0).cast("long").alias("step"), (F.col("first.span") % _SPAN).alias("size")), checkpointed(edges)
 
 
 def _joined_steps(steps: DataFrame) -> DataFrame:
     """Neighbouring windows of a run, at most 161 of them, as ranges (content, step, size)."""
-    place = F.row_number().over(Window.partitionBy("content").orderBy("step"))
+    place = F.dense_rank().over(Window.partitionBy("content").orderBy("step"))
     ranges = steps.withColumn("range", F.col("step") - place).groupBy("content", "range")
-    return ranges.agg(F.min("step").alias("step"), F.count("*").alias("size")).drop("range")
+    return ranges.agg(F.min("step").alias("step"), (F.max("step") - F.min("step") + 1).alias("size")).drop("range")
 
 
 def _verdicts(whole: DataFrame, parts: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def _search_edges(docs: DataFrame, edges: DataFrame, anchors: tuple[int, ...]) -
     """Repeated windows inside the given runs, as (content of the run, step, size)."""
     inner = _attach(docs, edges, rest=False).select("text", "row", "runs").mapInArrow(_inner_runs(anchors[0]), ", ".join(f"{c} long" for c in INNER))
     if anchors[0] == LENGTH:
-        return _joined_steps(matching(inner.select("anchor", "parent", "step")).select(F.col("parent").alias("content"), "step").distinct())
+        return _joined_steps(matching(inner.select("anchor", "parent", "step")).select(F.col("parent").alias("content"), "step"))
     inner = checkpointed(matching(inner))
     whole, open_runs = _settle(inner)
     found = _verdicts(whole, _search_edges(docs, open_runs, anchors[1:])).withColumnsRenamed({"step": "more", "size": "n"})
@@ -180,7 +182,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 data = texts.data[texts.offsets[i] : texts.offsets[i + 1]]
                 edges = np.zeros(len(data) + 1, np.int32)
                 if found[texts.first + i]:
-                    start, size = np.array([(x["start"], x["size"]) for x in found[texts.first + i]]).T
+                    start, size = np.divmod(np.array(found[texts.first + i], np.int64), _SPAN)
                     np.add.at(edges, start, 1)
                     np.subtract.at(edges, start + size - 1 + LENGTH, 1)
                 gone = np.cumsum(edges)[:-1] > 0
@@ -217,11 +219,11 @@ def remove_repeated_bytes(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     schema = f"{docs.select(own).schema.simpleString()[7:-1]},n_bytes:long,n_removed:long,n_spans:long,kept:binary"
     docs = docs.select(*own, "text", F.xxhash64("doc_id", "text").alias("row"))
     anchors = matching(docs.select("text").mapInArrow(_anchors, "anchor long")).distinct()
-    runs = docs.select("text", "row").mapInArrow(_runs, "anchor long, content long, row long, start long, size long")
+    runs = docs.select("text", "row").mapInArrow(_runs, "anchor long, content long, row long, span long")
     runs = checkpointed(runs.join(anchors, "anchor"))
     whole, edges = _settle(runs)
     repeated = _verdicts(whole, _search_edges(docs, edges, ANCHORS[1:])).withColumnRenamed("size", "n")
-    found = runs.join(repeated, "content").groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("step")).alias("start"), F.col("n").alias("size"))).alias("found"))
+    found = runs.join(repeated, "content").groupBy("row").agg(F.collect_set(F.col("span") - F.col("span") % _SPAN + F.col("step") * _SPAN + F.col("n")).alias("found"))
     return _attach(docs, checkpointed(found), rest=True).select(*own, "text", "found").mapInArrow(_remove, schema)
 
 
