@@ -104,3 +104,24 @@ def test_table_stream_reads_file_and_folder_tables(spark, sf001, store):
     assert ledger == pytest.approx(observations.service_load_duration(spark, sf001).first()[0])
     got = jobs.service_outcomes(jobs.table_stream(spark, folder, "api_responses"), store, store.path("_b"))
     assert same(got, service.request_outcomes(src.api_responses(spark, sf001)))
+
+
+def test_old_rows_arriving_late_are_kept(spark, sf001, tmp_path):
+    """Files of 2022, 2023 and 2005 in that order: every observation is counted and stored once."""
+    from pyspark.sql import functions as F
+
+    from wxstrike.schemas import TABLE_SCHEMAS
+
+    landing, store = str(tmp_path / "landing"), Store(str(tmp_path / "store"))
+    rows = spark.read.schema(TABLE_SCHEMAS["weather_obs"]).parquet(f"{sf001}/weather_obs.parquet").limit(5)
+    for year in (2022, 2023, 2005, 2005):
+        moved = rows.withColumn("DATE", F.expr(f"make_timestamp_ntz({year}, 3, 4, 5, 6, 7)"))
+        moved.coalesce(1).write.mode("append").parquet(landing)
+
+        def stream():
+            return spark.readStream.schema(TABLE_SCHEMAS["weather_obs"]).parquet(landing)
+
+        counts = jobs.hourly_observation_counts(stream(), store, str(tmp_path / "counts"))
+        kept = jobs.dedupe_observation_stream(stream(), store, str(tmp_path / "kept"))
+    assert counts.agg(F.sum("observations")).first()[0] == 20
+    assert kept.count() == kept.distinct().count() == 3 * rows.drop("DATE", "source_file", "AA1", "MA1", "REM").distinct().count()

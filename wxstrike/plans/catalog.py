@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def load_strike_reports(spark: SparkSession, tables: str, store: Store | None =
     # No shuffle before the write: a year may hold most rows, so every task writes its own rows
     # (Spark sorts each task's rows by year and keeps one file open at a time).
     store.replace(reports, "incidents", partition_by=["INCIDENT_YEAR"])
-    stored = store.read(spark, "incidents")
+    stored = store.read(spark, "incidents", reports.schema)
     return stored.select(*reports.columns)
 
 
@@ -81,11 +82,14 @@ def time_quality_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_bad_times(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
-    """Reports whose time is not ok, with the reason, appended to the quarantine side table."""
-    store = open_store(spark, store, "quarantine")
+    """Reports whose time is not ok, with the reason, appended to the quarantine side table.
+
+    Every run writes under a key of its own and returns what it wrote itself.
+    """
+    store, run = open_store(spark, store, "quarantine"), uuid.uuid4().hex
     bad = inc.quarantined_times(src.strike_reports(spark, tables))
-    store.append(bad, "quarantine")
-    return store.read(spark, "quarantine")
+    store.append(bad.withColumn("run", F.lit(run)), "quarantine", partition_by=["run"])
+    return store.read(spark, "quarantine").filter(F.col("run") == run).drop("run")
 
 
 def stage_incidents(spark: SparkSession, tables: str, store: Store | None = None,
@@ -121,6 +125,6 @@ def merge_strike_updates(spark: SparkSession, tables: str, store: Store | None =
     if current.isEmpty():
         current = reports
     merged = checkpointed(inc.merge_reports(current, src.strike_updates(spark, tables)))
-    stored = store.replace(merged, "incidents")
+    stored = store.replace(merged, "incidents", partition_by=["INCIDENT_YEAR"])
     return stored.select("INDEX_NR", "INCIDENT_DATE", "TIME", "AIRPORT_ID", "LATITUDE", "LONGITUDE",
                          "COST_REPAIRS", "DAMAGE_LEVEL", "SPECIES", "REMARKS", "LUPDATE")

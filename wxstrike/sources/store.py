@@ -60,8 +60,8 @@ class Store:
             reader = reader.schema(schema)
         try:
             return reader.parquet(self.path(table))
-        except AnalysisException:
-            if schema is None:
+        except AnalysisException as error:
+            if schema is None or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return spark.createDataFrame([], schema)
 
@@ -70,7 +70,10 @@ class Store:
         try:
             spark.read.parquet(self.path(table))
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            # a folder without any data file is a table that nothing was written to yet
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return False
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:

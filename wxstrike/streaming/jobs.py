@@ -1,14 +1,10 @@
 """Structured Streaming versions of the incremental jobs.
 
 Every job reads its input as a stream, keeps its progress in a checkpoint folder and can be
-stopped and restarted at any point. Two write patterns make restarts exact:
-
-* **Per-batch partials.** ``foreachBatch`` writes what one micro-batch contributes (counts,
-  minima, maxima, best candidates) into its own ``batch_id`` partition, replacing that
-  partition. A batch replayed after a crash rewrites the same partition, so nothing is counted
-  twice; the result merges all partials with associative aggregates.
-* **Stateful operators with a watermark** for event-time windows and de-duplication, writing
-  through Spark's exactly-once sinks.
+stopped and restarted at any point. ``foreachBatch`` writes what one micro-batch contributes (counts,
+minima, maxima, best candidates) into its own ``batch_id`` partition, replacing that
+partition. A batch replayed after a crash rewrites the same partition, so nothing is counted
+twice; the result merges all partials with associative aggregates.
 
 ``run_until_caught_up`` drives a query with ``trigger(availableNow=True)``: it processes all
 data present when it starts, in bounded batches, and stops.
@@ -16,12 +12,14 @@ data present when it starts, in bounded batches, and stops.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions import times
 from ..operators import incidents as inc
@@ -31,9 +29,6 @@ from ..settings import CORE_OBSERVATION_COLUMNS
 from ..sources import tables as src
 from ..sources.store import Store, checkpointed
 
-# How late an observation may arrive and still be counted, by default.
-DEFAULT_LATENESS = "3650 days"
-_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def table_stream(spark: SparkSession, tables: str, name: str, files_per_batch: int = 1) -> DataFrame:
@@ -57,16 +52,6 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def event_time(ntz: str | Column) -> Column:
-    """A wall-clock NTZ time as the instant with the same UTC reading (for watermarks).
-
-    Built from the microseconds since 1970-01-01 00:00, so it does not depend on the session
-    time zone.
-    """
-    c = F.col(ntz) if isinstance(ntz, str) else ntz
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c))
-
-
 def partials_sink(store: Store, table: str, partial: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function writing ``partial(batch)`` into the batch's own partition."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -83,44 +68,42 @@ def _stream_partials(stream: DataFrame, store: Store, table: str, checkpoint: st
 
 # --------------------------------------------------------------------------- observations
 
-def hourly_observation_counts(stream: DataFrame, store: Store, checkpoint: str,
-                              lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Observations per station in tumbling clock hours, as a stateful event-time aggregation.
+def hourly_observation_counts(stream: DataFrame, store: Store, checkpoint: str) -> DataFrame:
+    """Observations per station in tumbling clock hours, whatever order and year they arrive in.
 
-    The state (one count per open window) lives in the checkpoint; each batch emits the windows
-    it changed (update mode) into its own partition, and the result keeps the latest count of
-    every window. Windows older than the watermark are finalised and dropped from the state.
+    Each batch contributes its counts per station and hour; the result sums them.
     """
-    counted = (stream.withColumn("_t", event_time("DATE")).withWatermark("_t", lateness)
-               .groupBy(F.window("_t", "1 hour"), "STATION", times.floor_to_hour("DATE").alias("window_start"))
-               .agg(F.count(F.lit(1)).alias("observations"))
-               .select("STATION", "window_start", "observations"))
+    def partial(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy("STATION", times.floor_to_hour("DATE").alias("window_start"))
+                .agg(F.count(F.lit(1)).alias("observations")))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.replace_partition(batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
-                                "hourly_counts", "batch_id")
-
-    run_until_caught_up(counted.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    latest = (store.read(stream.sparkSession, "hourly_counts")
-              .groupBy("STATION", "window_start")
-              .agg(F.max_by("observations", "batch_id").alias("observations")))
-    return latest.select("STATION", "window_start",
+    parts = _stream_partials(stream, store, "hourly_counts", checkpoint, partial)
+    counts = parts.groupBy("STATION", "window_start").agg(F.sum("observations").alias("observations"))
+    return counts.select("STATION", "window_start",
                          (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "observations")
 
 
-def dedupe_observation_stream(stream: DataFrame, store: Store, checkpoint: str,
-                              lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def dedupe_observation_stream(stream: DataFrame, store: Store, checkpoint: str) -> DataFrame:
     """Append only the first copy of every 16-field observation to the observation store.
 
-    Seen observations are kept in the streaming state (evicted once older than the watermark)
-    and the Parquet sink commits each batch exactly once.
+    Each batch is compared with the rows that other batches stored for the same span of time, so
+    a copy is found however late it arrives; fields that are NULL in both rows count as equal.
     """
-    firsts = (stream.select(*CORE_OBSERVATION_COLUMNS).withColumn("_t", event_time("DATE"))
-              .withWatermark("_t", lateness).dropDuplicates([*CORE_OBSERVATION_COLUMNS, "_t"])
-              .drop("_t"))
-    run_until_caught_up(firsts.writeStream.format("parquet").outputMode("append")
-                        .option("path", store.path("deduped_observations")), checkpoint)
-    return store.read(stream.sparkSession, "deduped_observations").select(*CORE_OBSERVATION_COLUMNS)
+    spark = stream.sparkSession
+    schema = StructType([*(stream.schema[c] for c in CORE_OBSERVATION_COLUMNS), StructField("batch_id", LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = checkpointed(batch.select(*CORE_OBSERVATION_COLUMNS).distinct())
+        first, last = fresh.agg(F.min("DATE"), F.max("DATE")).first()
+        known = store.read(spark, "deduped_observations", schema).filter(F.col("batch_id") != int(batch_id))
+        known = known.filter(F.col("DATE").between(F.lit(first), F.lit(last)) | F.col("DATE").isNull())
+        same = reduce(and_, (fresh[c].eqNullSafe(known[c]) for c in CORE_OBSERVATION_COLUMNS))
+        out = checkpointed(fresh.join(known, same, "left_anti"))
+        store.replace_partition(out.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
+                                "deduped_observations", "batch_id")
+
+    run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
+    return store.read(spark, "deduped_observations", schema).select(*CORE_OBSERVATION_COLUMNS)
 
 
 def latest_observation_per_station(stream: DataFrame, store: Store, checkpoint: str) -> DataFrame:
@@ -225,7 +208,7 @@ def enrich_report_stream(stream: DataFrame, links: DataFrame, observations: Data
         store.replace_partition(rows.select("*", bid), "enriched_stream", "batch_id")
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
-    return store.read(spark, "enriched_stream").select(*ENRICHED.names)
+    return store.read(spark, "enriched_stream", ENRICHED).select(*ENRICHED.names)
 
 
 # --------------------------------------------------------------------------- observation files
