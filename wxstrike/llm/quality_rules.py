@@ -156,7 +156,7 @@ def judge(docs: DataFrame, model: GramModel, threshold: float = 0.5) -> DataFram
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
 
 
-def quality_rules(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, limit: int = 4_000, threshold: float = 0.5) -> DataFrame:
+def quality_rules(docs: DataFrame, labels: DataFrame, allowed: Column | None = None, limit: int = 2_000, threshold: float = 0.5) -> DataFrame:
     """Train on at most ``limit`` labelled rows that ``allowed`` admits, then judge every document."""
     sample = labelled_sample(docs, labels, "quality", F.lit(True) if allowed is None else allowed, limit)
     return judge(docs, fit(sample), threshold)
