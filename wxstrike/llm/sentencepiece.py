@@ -30,6 +30,7 @@ MEMO = 500_000
 
 State = tuple[int, int]  # characters of a piece before and after a cut
 UNIT = re.compile(" *[^ ]+| +")
+PART = re.compile(r" *(?:[^\W_]+|(?:[^\w ]|_)+)| +")  # letters and marks apart
 BREAK = re.compile("(?<=[^ ])(?= )")
 
 
@@ -40,10 +41,10 @@ class Words(dict):
         super().__init__()
         self.pieces = pieces
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) > MEMO:
             self.clear()
-        found = self[word] = self.pieces.numbers(self.pieces.split(word))
+        found = self[word] = tuple(self.pieces.numbers(self.pieces.split(word)))
         return found
 
 
@@ -71,6 +72,7 @@ class Pieces:
                 self.bytes[int(text[3:5], 16)] = number
                 self.raw[-1] = bytes([int(text[3:5], 16)])
         self.longest = max(map(len, self.scores))
+        self.mixed = [text for text in self.scores if not PART.fullmatch(text)]
         self.agree = lru_cache(MEMO)(lambda one, two: self.merge(one + two) == [one, two])
         self.words = Words(self)
 
@@ -123,9 +125,13 @@ class Pieces:
             parts.append(text[start:end])
         return parts[::-1]
 
+    def known(self, text: str) -> list[int]:
+        """Piece numbers of whole words, looked up in the smallest units that no piece of this text goes beyond."""
+        units = UNIT if any(piece in text for piece in self.mixed) else PART
+        return list(chain.from_iterable(map(self.words.__getitem__, units.findall(text))))
+
     def encode(self, text: str) -> list[int]:
-        units = UNIT.findall(" " + text.replace("▁", " ")) if text else []
-        return list(chain.from_iterable(map(self.words.__getitem__, units)))
+        return self.known(" " + text.replace("▁", " ")) if text else []
 
     def decode(self, ids: list[int]) -> str:
         """Bytes that form no character become U+FFFD."""
@@ -157,7 +163,7 @@ class Pieces:
             if at < first:
                 nodes = self.spread(text, at, before, first)
                 parts = self.trace(text, nodes, next(i for i, n in enumerate(nodes) if n[1] == first))
-            ids = self.numbers(parts) + list(chain.from_iterable(map(self.words.__getitem__, UNIT.findall(text[first:last]))))
+            ids = self.numbers(parts) + self.known(text[first:last])
             at, before = last, ""
         nodes = self.spread(text, at, before, end)
         goal = (end - out[0], end + out[1])
