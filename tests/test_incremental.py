@@ -86,3 +86,22 @@ def test_link_new_airports_keeps_stored_links(spark, sf001):
     assert all(after[k] == v for k, v in before.items())
     again = linking.link_new_airports(spark, sf001, store).count()
     assert again == len(after)
+
+
+def test_enrichment_reads_ingested_files(spark, sf001, tmp_path):
+    """Observation files go to the store, and enrichment finds the same observations there as in the table."""
+    from wxstrike.plans import enrichment, files
+    from wxstrike.settings import CORE_OBSERVATION_COLUMNS
+    from wxstrike.sources import tables as src
+    from wxstrike.sources.store import Store
+
+    table = src.weather_obs(spark, sf001).select(*CORE_OBSERVATION_COLUMNS)
+    (table.coalesce(2).write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").csv(str(tmp_path / "files")))
+    store = Store(str(tmp_path / "store"))
+    files.ingest_files(spark, str(tmp_path / "files"), store)
+    columns = ["INDEX_NR", "meteostation_id", "observed_at"]
+    got = enrichment.enrich_incidents_with_weather(spark, sf001, store, observations=files.stored_observations(spark, store))
+    want = enrichment.enrich_incidents_with_weather(spark, sf001)
+    assert sorted(map(tuple, got.select(columns).collect()), key=str) == sorted(map(tuple, want.select(columns).collect()), key=str)
+    assert got.where("observed_at is not null").count()

@@ -3,12 +3,11 @@
 For each incident the stations are ranked by the legacy distance from the report's own position
 (ties: smaller id, NULL ids last, then position). The answer is the first ranked station with an
 observation inside the incident's window. The search reuses the grid of the link job: at each
-level an incident meets the stations of the 3 x 3 block of cells around it; the candidates that
-have an observation in the window are found by an equi-join on (station, clock hour) with a
-compact table holding, per station and hour, the sorted distinct observation times (bounded by
-the clock resolution, not by the data volume). When the best such station is closer than
-anything outside the block, it is the exact answer, and every station ranked before it lies in
-the block, so its rank is counted there too. Unsettled incidents move to coarser levels.
+level an incident meets those stations of the 3 x 3 block of cells around it that reported in an
+hour of its window, joined on cell and clock hour. An incident without any data near it thus meets
+no station at all. When the best such station is closer than anything outside the block, it is the
+exact answer, and every station ranked before it lies in the block, so its rank is counted there,
+once for all incidents of one position. Unsettled incidents move to coarser levels.
 """
 
 from __future__ import annotations
@@ -58,50 +57,53 @@ def nearest_station_with_data(incidents: DataFrame, stations: DataFrame, observa
     if bounds["lo"] is not None:
         obs = obs.filter((F.col("DATE") >= F.lit(bounds["lo"]).cast("timestamp_ntz"))
                          & (F.col("DATE") <= F.lit(bounds["hi"]).cast("timestamp_ntz")))
-    hours = checkpointed(station_hours(obs))
+    hours = station_hours(obs)
+    n_stations = st.count()
+    reporting = checkpointed(hours.join(F.broadcast(st) if n_stations <= BROADCAST_MAX_ROWS else st,
+                                        hours["STATION"] == st["meteostation_id"]).drop("STATION"))
     points = inc.select(F.lit("").alias("airport_id"), "air_lat", "air_lon")
-    levels, counts = _grid_levels(points, st, metric, base_cell)
-    n_stations = counts["stations"]
+    levels, _ = _grid_levels(points, st, metric, base_cell)
     settled: list[DataFrame] = []
     remaining, n_remaining = inc, bounds["n"]
     for k, g in enumerate(levels):
         if n_remaining == 0:
             break
         last = k == len(levels) - 1
-        cells = (st.withColumn("ci", F.floor(to_metric_units("station_lat", metric) / g))
-                 .withColumn("cj", F.floor(to_metric_units("station_lon", metric) / g))
-                 .withColumn("o", F.explode(_block_offsets()))
-                 .select("meteostation_id", "station_lat", "station_lon",
-                         (F.col("ci") + F.col("o.di")).alias("ci"), (F.col("cj") + F.col("o.dj")).alias("cj")))
-        cells = F.broadcast(cells) if 9 * n_stations <= BROADCAST_MAX_ROWS else cells
-        cand = (remaining.withColumn("ci", F.floor(to_metric_units("air_lat", metric) / g))
-                .withColumn("cj", F.floor(to_metric_units("air_lon", metric) / g))
-                .join(cells, ["ci", "cj"])
-                .withColumn("distance", distance("air_lat", "air_lon", "station_lat", "station_lon", metric))
-                .withColumn("key", _order_key())
-                .drop("ci", "cj"))
-        cand = checkpointed(cand)
-        # Earliest observation time of each candidate station inside the incident's window.
-        probe = (cand.filter(F.col("meteostation_id").isNotNull())
-                 .select("INDEX_NR", "meteostation_id", "key", "started_at", "ended_at",
-                         F.explode(F.sequence(times.floor_to_hour("started_at"), times.floor_to_hour("ended_at"),
-                                              F.expr("INTERVAL 1 HOUR"))).alias("hour")))
-        hit = (probe.join(hours, (probe["meteostation_id"] == hours["STATION"]) & (probe["hour"] == hours["hour"]))
-               .select("INDEX_NR", "key", F.array_min(F.filter(
-                   "times", lambda t: (t >= F.col("started_at")) & (t <= F.col("ended_at")))).alias("first_at"))
-               .filter(F.col("first_at").isNotNull()))
-        best = hit.groupBy("INDEX_NR").agg(F.min(F.struct("key", "first_at")).alias("b"))
-        best = best.join(remaining.select("INDEX_NR", "air_lat"), "INDEX_NR")
+
+        def in_cells(df: DataFrame, lat: str, lon: str, side: float = g) -> DataFrame:
+            return df.withColumns({"ci": F.floor(to_metric_units(lat, metric) / side),
+                                   "cj": F.floor(to_metric_units(lon, metric) / side)})
+
+        def in_block(df: DataFrame) -> DataFrame:
+            spread = df.withColumn("o", F.explode(_block_offsets()))
+            return spread.withColumns({"ci": F.col("ci") + F.col("o.di"), "cj": F.col("cj") + F.col("o.dj")}).drop("o")
+
+        # Incidents meet only stations that reported in an hour of their window.
+        asked = in_block(in_cells(remaining, "air_lat", "air_lon")).withColumn("hour", F.explode(F.sequence(
+            times.floor_to_hour("started_at"), times.floor_to_hour("ended_at"), F.expr("INTERVAL 1 HOUR"))))
+        hit = (asked.join(in_cells(reporting, "station_lat", "station_lon"), ["ci", "cj", "hour"])
+               .withColumn("first_at", F.array_min(F.filter(
+                   "times", lambda t: (t >= F.col("started_at")) & (t <= F.col("ended_at")))))
+               .filter(F.col("first_at").isNotNull())
+               .withColumn("distance", distance("air_lat", "air_lon", "station_lat", "station_lon", metric))
+               .select("INDEX_NR", "air_lat", "air_lon", F.struct(_order_key().alias("key"), "first_at").alias("b")))
+        best = hit.groupBy("INDEX_NR", "air_lat", "air_lon").agg(F.min("b").alias("b"))
         if not last:
             bound = (MILES_PER_DEGREE * g * BOUND_MARGIN) * lon_scale("air_lat", metric)
             best = best.filter(F.col("b.key.distance") <= bound)
-        best = checkpointed(best.select("INDEX_NR", "b"))
-        ranks = (cand.join(best.select("INDEX_NR", F.col("b.key").alias("chosen")), "INDEX_NR")
-                 .groupBy("INDEX_NR").agg(F.count(F.when(F.col("key") < F.col("chosen"), 1)).alias("before")))
-        settled.append(best.join(ranks, "INDEX_NR").select(
-            "INDEX_NR", F.col("b.key.meteostation_id").alias("meteostation_id"),
-            (F.col("before") + 1).cast("bigint").alias("station_rank"),
-            F.col("b.key.distance").alias("distance"), F.col("b.first_at").alias("observed_at")))
+        best = checkpointed(best.select("*", F.col("b.key").alias("chosen")))
+        # The rank counts the closer stations, once per position and chosen station.
+        cells = in_block(in_cells(st, "station_lat", "station_lon"))
+        cells = F.broadcast(cells) if 9 * n_stations <= BROADCAST_MAX_ROWS else cells
+        spot = ["air_lat", "air_lon", "chosen"]
+        ranks = (in_cells(best.select(*spot).distinct(), "air_lat", "air_lon").join(cells, ["ci", "cj"])
+                 .withColumn("distance", distance("air_lat", "air_lon", "station_lat", "station_lon", metric))
+                 .filter(_order_key() < F.col("chosen"))
+                 .groupBy(*spot).agg(F.count(F.lit(1)).alias("before")))
+        settled.append(best.join(ranks, spot, "left").select(
+            "INDEX_NR", F.col("chosen.meteostation_id").alias("meteostation_id"),
+            (F.coalesce("before", F.lit(0)) + 1).cast("bigint").alias("station_rank"),
+            F.col("chosen.distance").alias("distance"), F.col("b.first_at").alias("observed_at")))
         if last:
             break
         n_settled = best.count()
@@ -117,4 +119,3 @@ def nearest_station_with_data(incidents: DataFrame, stations: DataFrame, observa
     for part in settled[1:]:
         found = found.unionByName(part)
     return (incidents.select("INDEX_NR").join(found, "INDEX_NR", "left").select(*RESULT_COLUMNS))
-

@@ -114,21 +114,29 @@ def attach_observation(worklist: DataFrame, observations: DataFrame, pick: str =
             .select(*WORKLIST_COLUMNS, "observed_at", observation_json(F.col("obs")).alias("json_data")))
 
 
-def join_weather_at_midnight(reports: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
-    """Reports paired with their station's observations taken exactly at INCIDENT_DATE.
+def _joined_at(incidents: DataFrame, observations: DataFrame, at: str) -> DataFrame:
+    """Incidents with DATE, once per observation that their station took exactly at the time ``at``.
 
-    Dates are midnights, so only observations at 00:00:00 can match: the observation side is
-    filtered to midnights and pre-counted per (station, time) before the join, and the count
-    restores the multiplicity of repeated rows afterwards.
+    The wanted (station, time) pairs go first: their range of time reaches the scan, and only
+    observations at these pairs are counted. The count restores repeated rows after the join.
     """
+    wanted = incidents.select(F.col("meteostation_id").alias("STATION"), F.col(at).alias("DATE")).dropna().distinct()
+    span = wanted.agg(F.count(F.lit(1)).alias("n"), F.min("DATE").alias("lo"), F.max("DATE").alias("hi")).first()
+    small = span["n"] <= BROADCAST_MAX_ROWS
+    obs = observations.select("STATION", "DATE").filter(F.col("DATE").between(
+        F.lit(span["lo"]).cast("timestamp_ntz"), F.lit(span["hi"]).cast("timestamp_ntz")))
+    obs = obs.join(F.broadcast(wanted) if small else wanted, ["STATION", "DATE"], "left_semi")
+    counts = obs.groupBy("STATION", "DATE").agg(F.count(F.lit(1)).alias("_n"))
+    counts = F.broadcast(counts) if small else counts
+    joined = incidents.join(counts, (F.col("meteostation_id") == counts["STATION"]) & (F.col(at) == counts["DATE"]), "left")
+    return joined.withColumn("_k", F.explode(F.array_repeat(F.lit(1), F.coalesce(F.col("_n"), F.lit(1)).cast("int"))))
+
+
+def join_weather_at_midnight(reports: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
+    """Reports paired with their station's observations taken exactly at INCIDENT_DATE, a midnight."""
     lk = sized_broadcast(links.select(F.col("airport_id").alias("_aid"), "meteostation_id"))
-    at_midnight = F.col("DATE") == F.make_timestamp_ntz(
-        F.year("DATE"), F.month("DATE"), F.dayofmonth("DATE"), F.lit(0), F.lit(0), F.lit(0))
-    obs = observations.filter(at_midnight).groupBy("STATION", "DATE").agg(F.count(F.lit(1)).alias("_n"))
     r = reports.select("INDEX_NR", "AIRPORT_ID", "INCIDENT_DATE")
-    joined = (r.join(lk, r["AIRPORT_ID"] == lk["_aid"], "left")
-              .join(obs, (F.col("meteostation_id") == obs["STATION"]) & (F.col("INCIDENT_DATE") == obs["DATE"]), "left"))
-    return (joined.withColumn("_k", F.explode(F.array_repeat(F.lit(1), F.coalesce(F.col("_n"), F.lit(1)).cast("int"))))
+    return (_joined_at(r.join(lk, r["AIRPORT_ID"] == lk["_aid"], "left"), observations, "INCIDENT_DATE")
             .select(F.col("AIRPORT_ID").alias("airport_id"), F.col("INCIDENT_DATE").alias("incidented_at"),
                     "INDEX_NR", F.col("DATE").alias("dated_at")))
 
@@ -136,11 +144,7 @@ def join_weather_at_midnight(reports: DataFrame, links: DataFrame, observations:
 def join_weather_on_hour(staged: DataFrame, links: DataFrame, observations: DataFrame) -> DataFrame:
     """Staged incidents paired with their station's observations taken exactly at the rounded hour."""
     lk = sized_broadcast(links.select(F.col("airport_id").alias("_aid"), "meteostation_id"))
-    on_hour = F.col("DATE") == times.floor_to_hour("DATE")
-    obs = observations.filter(on_hour).groupBy("STATION", "DATE").agg(F.count(F.lit(1)).alias("_n"))
-    joined = (staged.join(lk, staged["airport_id"] == lk["_aid"], "left")
-              .join(obs, (F.col("meteostation_id") == obs["STATION"]) & (F.col("incidented_at") == obs["DATE"]), "left"))
-    return (joined.withColumn("_k", F.explode(F.array_repeat(F.lit(1), F.coalesce(F.col("_n"), F.lit(1)).cast("int"))))
+    return (_joined_at(staged.join(lk, staged["airport_id"] == lk["_aid"], "left"), observations, "incidented_at")
             .select("INDEX_NR", "airport_id", "incidented_at", F.col("DATE").alias("dated_at")))
 
 

@@ -86,12 +86,18 @@ def enrich_run(spark: SparkSession, full_worklist: DataFrame, observations: Data
 
 
 def enrich_incidents_with_weather(spark: SparkSession, tables: str, store: Store | None = None,
-                                  pick: str = "earliest") -> DataFrame:
-    """Attach to each worklist incident the earliest observation in its window and store the rows."""
+                                  pick: str = "earliest", observations: DataFrame | None = None) -> DataFrame:
+    """Attach to each worklist incident the earliest observation in its window and store the rows.
+
+    ``observations`` defaults to the input table; rows ingested from files are passed as
+    ``plans.files.stored_observations(spark, store)``.
+    """
     store = open_store(spark, store, "enrich")
     links = stored_links(spark, tables, store)
     wl = worklist(spark, tables, links)
-    enrich_run(spark, wl, src.weather_obs(spark, tables), store, resume="keys", pick=pick)
+    if observations is None:
+        observations = src.weather_obs(spark, tables)
+    enrich_run(spark, wl, observations, store, resume="keys", pick=pick)
     return store.read(spark, "enriched", ENRICHED)
 
 
@@ -279,6 +285,3 @@ def damage_by_visibility(spark: SparkSession, tables: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("incidents"),
                  F.count(F.when(F.col("INDICATED_DAMAGE") == 1, 1)).alias("damaged"))
             .withColumn("damage_rate", F.col("damaged").cast("double") / F.col("incidents")))
-
-
-

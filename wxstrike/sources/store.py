@@ -18,15 +18,19 @@ from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (falls back to the warehouse folder).
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    The checkpoint folder is also registered with the SparkContext so that ``checkpoint()`` works.
+    A session on one machine falls back to its warehouse folder; a cluster must name a folder, since
+    executors cannot read each other's disks. The folder is also registered with the SparkContext so
+    that ``checkpoint()`` works.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if sc.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -91,7 +95,7 @@ class Store:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
 
-    def replace_partition(self, df: DataFrame, table: str, column: str) -> None:
-        """Overwrite only the ``column`` partitions present in ``df``, so a replayed batch is idempotent."""
+    def replace_partition(self, df: DataFrame, table: str, *columns: str) -> None:
+        """Overwrite only the partitions by ``columns`` present in ``df``, so a replayed batch is idempotent."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(self.path(table)))
+         .partitionBy(*columns).parquet(self.path(table)))

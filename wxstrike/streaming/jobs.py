@@ -223,7 +223,7 @@ def ingest_file_stream(spark: SparkSession, landing: str, store: Store, checkpoi
     that lack a core column, and replaces its own partition of the observation store and the
     ledger, so a replayed batch neither repeats nor skips a file.
     """
-    from ..plans.files import ingest_files
+    from ..plans.files import ingest_files, stored_observations
     from ..sources.files import BINARY_FILE_SCHEMA
 
     listing = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
@@ -237,4 +237,4 @@ def ingest_file_stream(spark: SparkSession, landing: str, store: Store, checkpoi
             ingest_files(spark, paths, store, batch_id=batch_id)
 
     run_until_caught_up(listing.writeStream.foreachBatch(write), checkpoint)
-    return store.read(spark, "observations").select(*CORE_OBSERVATION_COLUMNS, "source_file")
+    return stored_observations(spark, store)
