@@ -30,7 +30,6 @@ from ..sources import tables as src
 from ..sources.store import Store, checkpointed
 
 
-
 def table_stream(spark: SparkSession, tables: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Input table ``name`` of the folder ``tables`` read as a file stream with its fixed schema.
 
@@ -157,32 +156,17 @@ def time_quality_counts(stream: DataFrame, store: Store, checkpoint: str) -> Dat
 
 
 def upsert_reports(stream: DataFrame, base: DataFrame, store: Store, checkpoint: str) -> DataFrame:
-    """Merge each batch of revised and new reports into the stored incident table by INDEX_NR.
+    """The incident table ``base`` with revised and new reports merged in by INDEX_NR as they arrive.
 
-    Every batch writes a new version of the table, ``version=<batch_id>``, merged from the
-    previous version (``base`` before the first batch). A replayed batch rebuilds the same
-    version from the same predecessor, so it is applied at most once.
+    Each batch stores its own reports only; the newest batch that holds an INDEX_NR wins when the
+    table is read, so storage grows with the updates and not with the table.
     """
-    spark = stream.sparkSession
-
-    def current(before: int | None = None) -> DataFrame:
-        if not store.has(spark, "incident_versions"):
-            return base
-        versions = store.read(spark, "incident_versions")
-        if before is not None:
-            versions = versions.filter(F.col("version") < before)
-        last = versions.agg(F.max("version")).first()[0]
-        if last is None:
-            return base
-        return versions.filter(F.col("version") == last).drop("version")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merged = checkpointed(inc.merge_reports(current(before=batch_id), batch))
-        store.replace_partition(merged.withColumn("version", F.lit(int(batch_id)).cast("bigint")),
-                                "incident_versions", "version")
-
-    run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
-    return current()
+    run_until_caught_up(stream.writeStream.foreachBatch(
+        partials_sink(store, "incident_updates", lambda batch: batch.dropDuplicates(["INDEX_NR"]))), checkpoint)
+    schema = StructType([*stream.schema.fields, StructField("batch_id", LongType())])
+    updates = store.read(stream.sparkSession, "incident_updates", schema)
+    newest = updates.groupBy("INDEX_NR").agg(F.max_by(F.struct(*stream.columns), "batch_id").alias("report"))
+    return inc.merge_reports(base, newest.select("report.*"))
 
 
 def enrich_report_stream(stream: DataFrame, links: DataFrame, observations: DataFrame, store: Store,
