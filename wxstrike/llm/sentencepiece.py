@@ -101,6 +101,9 @@ class Pieces:
         return self.trace(word, nodes, next(i for i in range(len(nodes) - 1, -1, -1) if nodes[i][1] == len(word)))
 
     def numbers(self, parts: list[str]) -> list[int]:
+        found = list(map(self.ids.get, parts))
+        if None not in found:
+            return found
         return list(chain.from_iterable([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()] for p in parts))
 
     def spread(self, text: str, at: int, before: str, stop: int) -> list[tuple[int, int, int]]:
