@@ -13,6 +13,7 @@ from ..operators import incidents as inc
 from ..operators import stations as st
 from ..settings import INCIDENT_CUTOFF, STATION_ACTIVE_SINCE, WINDOW_MINUTES
 from ..sources import tables as src
+from ..sources.files import read_station_csv
 from ..sources.store import Store, checkpointed
 from .common import open_store, staged
 
@@ -42,6 +43,12 @@ def load_station_catalogue(spark: SparkSession, tables: str, store: Store | None
     return store.replace(st.station_catalogue(src.isd_history(spark, tables)), "stations")
 
 
+def load_station_csv(spark: SparkSession, path: str, store: Store | None = None) -> DataFrame:
+    """Store the located, active stations of a downloaded catalogue, given as CSV text, with their ids."""
+    store = open_store(spark, store, "station-csv")
+    return store.replace(st.station_catalogue(read_station_csv(spark, path)), "stations")
+
+
 def load_strike_reports(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
     """Store the strike reports unchanged, partitioned by INCIDENT_YEAR, as a full replacement."""
     store = open_store(spark, store, "strike-reports")

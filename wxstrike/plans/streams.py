@@ -30,7 +30,7 @@ def stream_time_quality_counts(spark: SparkSession, tables: str, store: Store |
 
 
 def stream_hourly_observation_counts(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
-    """Observations per station and clock hour, counted by a stateful event-time aggregation."""
+    """Observations per station and clock hour, however late they arrive."""
     store = open_store(spark, store, "stream-hourly-counts")
     return _twice(lambda: jobs.hourly_observation_counts(jobs.table_stream(spark, tables, "weather_obs"),
                                                          store, store.path("_checkpoint")))
