@@ -171,6 +171,22 @@ def test_fuzzy_passages_find_the_shared_one(docs, empty):
     assert fuzzy_passages.fuzzy_passages(empty).count() == 0
 
 
+def shared(spark, *texts: str) -> list[tuple[int, ...]]:
+    """Where passages stand in the first two texts, and how many words they have there."""
+    rows = fuzzy_passages.fuzzy_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return sorted((r.other_first_word, r.other_n_words, r.first_word, r.n_words) for r in rows if {r.doc_id, r.other_id} == {0, 1})
+
+
+@pytest.mark.parametrize("gap", [22, 60, 90])
+def test_fuzzy_passages_behind_a_gap(spark, gap):
+    draw = random.Random(gap)
+    short, one, two = prose(draw, 25), prose(draw, 50), prose(draw, 50)
+    texts = [" ".join(x for p in (short, one, two) for x in (prose(draw, gap), p)) for _ in range(2)]
+    found = shared(spark, *texts)
+    for start in (2 * gap + 25, 3 * gap + 75):
+        assert any(a <= start + 2 and a + n >= start + 48 for a, n, _, _ in found)
+
+
 def test_main_text(spark):
     field = main_text.trained_field()
     pages = [main_text.read_labelled(parts) for parts in page_layouts.labelled_pages(100, seed=77)]
