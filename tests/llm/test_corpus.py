@@ -187,6 +187,16 @@ def test_fuzzy_passages_behind_a_gap(spark, gap):
         assert any(a <= start + 2 and a + n >= start + 48 for a, n, _, _ in found)
 
 
+def test_fuzzy_passages_of_common_phrases(spark):
+    draw = random.Random(3)
+    passage = prose(draw, 120).split()
+    phrases = [" ".join(passage[i : i + 20]) for i in range(0, 120, 12) for _ in range(2)]  # they hold all its short runs of words
+    rows = [(i + 100 * (i % 2), f"{prose(draw, 30)} {x} {prose(draw, 30)}") for i, x in enumerate(phrases)]  # ids below and above
+    rows += [(i, f"{prose(draw, 40)} {' '.join(passage)} {prose(draw, 40)}") for i in (50, 51)]
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert any({r.doc_id, r.other_id} == {50, 51} and r.n_equal >= 118 for r in found)
+
+
 def test_main_text(spark):
     field = main_text.trained_field()
     pages = [main_text.read_labelled(parts) for parts in page_layouts.labelled_pages(100, seed=77)]
