@@ -197,6 +197,19 @@ def test_fuzzy_passages_of_common_phrases(spark):
     assert any({r.doc_id, r.other_id} == {50, 51} and r.n_equal >= 118 for r in found)
 
 
+@pytest.mark.parametrize("percent", [80, 90, 95])
+def test_fuzzy_passages_with_changed_words(spark, percent):
+    draw, rows = random.Random(percent), []
+    for i in range(0, 400, 2):
+        words = prose(draw, 50).split()
+        changed = [f"new{k}" if k % (100 // (100 - percent)) == 0 else x for k, x in enumerate(words)]
+        rows += [(i + k, f"{prose(draw, 60)} {' '.join(x)} {prose(draw, 60)}") for k, x in enumerate((words, changed))]
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {min(r.doc_id, r.other_id) for r in found if abs(r.doc_id - r.other_id) == 1}
+    print(f"{percent} percent equal: {len(pairs)} of 200 found")
+    assert len(pairs) >= 180
+
+
 def test_main_text(spark):
     field = main_text.trained_field()
     pages = [main_text.read_labelled(parts) for parts in page_layouts.labelled_pages(100, seed=77)]
