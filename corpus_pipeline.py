@@ -21,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group of near duplicates, which agree to 80 percent or more."""
+    return near_duplicates.drop_near_duplicates(docs, 80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

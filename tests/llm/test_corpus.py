@@ -52,7 +52,8 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts, empty):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_all_pairs(docs, texts, empty, percent):
     def shingles(text):
         words = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
         return {tuple(words)} if 0 < len(words) < 5 else {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
@@ -61,10 +62,10 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty):
     group = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
-    found = near_duplicates.near_duplicates(docs).collect()
+    found = near_duplicates.near_duplicates(docs, percent).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found) == sorted((i, len(s), group[i], group[i] == i) for i, s in sets.items())
     assert near_duplicates.near_duplicates(empty).count() == 0
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns

@@ -23,10 +23,10 @@ from wxstrike.llm.text import Texts, mix, slices, sums, whole_groups, windows
 from wxstrike.sources.store import checkpointed
 
 SHINGLE = 5
-BANDS, ROWS = 36, 7  # a pair of similarity 0.85 shares a band but for one in a million
+BANDS, ROWS = 46, 6  # a pair of similarity 0.8 shares a band but for one in a million
 REGISTERS = BANDS * ROWS
 BASE, RATE = 1.001, 20.0  # of the registers' scale
-POSSIBLE = 0.75  # more than four standard errors of the estimate below 0.85
+POSSIBLE = 0.7  # more than four standard errors of the estimate below 0.8
 BUCKET_ROWS = 1_000
 BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 300_000
 
@@ -164,12 +164,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id reachable by links) and kept, for every row.
 
     Two documents are linked when their shingle sets overlap by at least ``percent`` of their union;
-    ``percent`` must be 85 or more, which is what the sketches are sized for. Texts without words, null
+    ``percent`` must be 80 or more, which is what the sketches are sized for. Texts without words, null
     or empty, are linked with nothing. Rows that share a doc_id count as one document. A row without
     doc_id is linked with nothing and kept.
     """
-    if percent < 85:
-        raise ValueError("sketches are sized for a similarity of 85 percent or more")
+    if percent < 80:
+        raise ValueError("sketches are sized for a similarity of 80 percent or more")
     docs = docs.select("doc_id", "text")
     sketched = checkpointed(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set1 long, set2 long, sketch binary"))
     digest = ["n_shingles", "set1", "set2"]
