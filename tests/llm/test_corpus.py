@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,6 +212,14 @@ def test_fuzzy_passages_with_changed_words(spark, percent):
     assert len(pairs) >= 180
 
 
+def test_words_of_many_stretches_come_in_bounded_batches():
+    text, asked = "word " * 20_000, [{"begin": i, "end": 20_000} for i in range(0, 6400, 32)]
+    batch = pa.record_batch([pa.array([1]), pa.array([text]), pa.array([asked])], ["doc_id", "text", "asked"])
+    found = list(fuzzy_passages._words(iter([batch])))
+    assert sum(x.num_rows for x in found) == 200
+    assert max(x.nbytes for x in found) < 2 * fuzzy_passages.BATCH_BYTES
+
+
 def test_main_text(spark):
     field = main_text.trained_field()
     pages = [main_text.read_labelled(parts) for parts in page_layouts.labelled_pages(100, seed=77)]
