@@ -72,6 +72,14 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty, percent):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_repeated_rows_leave_one_copy(spark):
+    text = prose(random.Random(1), 80)
+    table = spark.createDataFrame([(1, text, "en", "s", 1), (1, text, "en", "s", 1), (2, None, "en", "s", 0)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = near_duplicates.drop_near_duplicates(table)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+    assert [(r.doc_id, r.text) for r in repeated_bytes.drop_repeated_passages(kept).collect()] == [(1, text)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100)], "a long, b long")
     assert {(r.id, r.component) for r in graph.components(links).collect()} == {(i, 0) for i in range(61)} | {(100, 100), (101, 100)}

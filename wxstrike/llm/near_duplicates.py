@@ -200,6 +200,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """The first document, by doc_id, of every group of near duplicates, with all its columns."""
-    kept = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_anti").select(docs.columns)
+    """The first document, by doc_id, of every group of near duplicates, with all its columns.
+
+    Of rows that share a doc_id one stays, that with the greatest text. All rows without doc_id stay.
+    """
+    judged = near_duplicates(docs, percent).where("doc_id is not null").groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("copies"))
+    judged = checkpointed(judged.where("not kept or copies > 1"))
+    repeated = docs.join(judged.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    repeated = repeated.groupBy("doc_id").agg(F.max_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
+    return docs.join(judged.select("doc_id"), "doc_id", "left_anti").select(docs.columns).union(repeated)
