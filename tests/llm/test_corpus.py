@@ -169,6 +169,7 @@ def test_top_k_equals_all_products(spark):
         best = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:5]
         want += [(q, n + 1, int(i), int(scores[i])) for n, i in enumerate(best)]
     assert sorted(map(tuple, top_k.top_k(table, F.col("vec_id") % 50 == 0).collect())) == want
+    assert sorted(map(tuple, top_k.top_k(table.union(table), F.col("vec_id") % 50 == 0).collect())) == want
     assert top_k.top_k(table.limit(0), F.lit(True)).count() == 0
     assert top_k.top_k(table.where("vec_id < 3"), F.lit(True)).count() == 6
 

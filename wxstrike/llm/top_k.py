@@ -119,10 +119,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     A component x counts as floor(256 x); the score is the whole-number inner product, ties go to the smaller
     vec_id. All rows but the query's own vec_id are candidates. Vectors that are null or hold null or non-finite
-    components, and rows without vec_id, take no part. A shorter vector counts as ending in zeros. Queries and
+    components, and rows without vec_id, take no part. A shorter vector counts as ending in zeros. Rows that
+    share a vec_id count as one; if their vectors differ, always the same one of them is taken. Queries and
     vectors meet block by block, so the work is their product less what the trees prune.
     """
     points = vectors.where("vec_id is not null").select("vec_id", "embedding").mapInArrow(_whole_numbers, "vec_id long, v binary")
+    points = points.groupBy("vec_id").agg(F.max("v").alias("v"))
     sample = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()  # fits blocks and first bounds only
     known, known_ids = _matrix(sample.column("v"), 1), sample.column("vec_id").to_numpy()
 
