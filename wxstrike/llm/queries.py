@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstrike.llm import fuzzy_passages, main_text, mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, sentencepiece, top_k, toxicity
+from wxstrike.llm import byte_pairs, fuzzy_passages, main_text, mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, sentencepiece, top_k, toxicity
 from wxstrike.llm.learning import remainder
 from wxstrike.sources.tables import table_path
 
@@ -77,3 +77,15 @@ def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
 def find_fuzzy_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages that documents share nearly word for word."""
     return fuzzy_passages.fuzzy_passages(read(spark, tables, "documents"))
+
+
+def byte_pair_vocabulary() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encode_byte_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's token numbers and of the text that they decode to."""
+    vocabulary = byte_pair_vocabulary()
+    both = byte_pairs.decode(byte_pairs.encode(read(spark, tables, "documents"), vocabulary), vocabulary)
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
