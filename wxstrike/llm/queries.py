@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxstrike.llm import byte_pairs, fuzzy_passages, main_text, mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, sentencepiece, top_k, toxicity
+from wxstrike.llm import byte_pairs, centroid_clusters, fuzzy_passages, main_text, mixing, near_duplicates, quality_rules, quality_svm, repeated_bytes, sentencepiece, top_k, toxicity
 from wxstrike.llm.learning import remainder
 from wxstrike.sources.tables import table_path
 
@@ -89,3 +90,12 @@ def encode_byte_pairs(spark: SparkSession, tables: str) -> DataFrame:
     vocabulary = byte_pair_vocabulary()
     both = byte_pairs.decode(byte_pairs.encode(read(spark, tables, "documents"), vocabulary), vocabulary)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def cluster_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding, with how tight it and the whole clustering are."""
+    found, centroids = centroid_clusters.clusters(read(spark, tables, "embeddings"))
+    inertia = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}  # one row per cluster
+    digest = lambda c: hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()
+    each = spark.createDataFrame([(i, inertia[i], sum(inertia.values()), digest(centroids[i])) for i in inertia], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(each), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
