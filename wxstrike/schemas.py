@@ -80,6 +80,7 @@ TABLE_SCHEMAS = {
     "strike_reports": STRIKE_REPORTS,
     "strike_updates": STRIKE_REPORTS,
     "isd_history": ISD_HISTORY,
+    "isd_history_later": ISD_HISTORY,
     "weather_obs": WEATHER_OBS,
     "load_ledger": LOAD_LEDGER,
     "api_responses": API_RESPONSES,

@@ -9,6 +9,7 @@ earlier run left behind.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -45,7 +46,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of Parquet tables."""
+    """A folder of Parquet tables.
+
+    A table that is replaced as a whole gets a new version, a folder of its own beside the earlier ones. It counts
+    from the moment Spark marks its write as finished, so a reader sees the old table or the new one, never
+    half of either, and a write that stops halfway changes nothing. Earlier versions stay readable.
+    """
 
     root: str
 
@@ -57,22 +63,35 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def read(self, spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
-        """Read a stored table; an absent table reads as empty when its schema is given."""
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
+    def versions(self, spark: SparkSession, table: str, complete: bool = True) -> list[int]:
+        """Numbers of the table's versions, from 1; unfinished ones only when ``complete`` is false."""
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/version=*" + ("/_SUCCESS" if complete else ""))
+        found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(int(re.search(r"version=(\d+)", f.getPath().toString())[1]) for f in found or [])
+
+    def _folder(self, spark: SparkSession, table: str, version: int | None = None) -> str:
+        """Where a version lies, the latest complete one by default; a table that only grows has no versions."""
+        known = self.versions(spark, table)
+        if version is not None and version not in known:
+            raise ValueError(f"{table} has no complete version {version}")
+        return f"{self.path(table)}/version={version or known[-1]:08}" if known else self.path(table)
+
+    def read(self, spark: SparkSession, table: str, schema: StructType | None = None, version: int | None = None) -> DataFrame:
+        """Read a stored table; an absent or empty table reads as empty when its schema is given."""
+        folder = self._folder(spark, table, version)
+        if schema is None:
+            return spark.read.parquet(folder)
         try:
-            return reader.parquet(self.path(table))
+            return spark.read.schema(schema).parquet(folder).select(*schema.names)
         except AnalysisException as error:
-            if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return spark.createDataFrame([], schema)
 
     def has(self, spark: SparkSession, table: str) -> bool:
         """Whether ``table`` has been written to this store."""
         try:
-            spark.read.parquet(self.path(table))
+            self.read(spark, table)
             return True
         except AnalysisException as error:
             # a folder without any data file is a table that nothing was written to yet
@@ -81,21 +100,23 @@ class Store:
             return False
 
     def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the full new content of ``table`` and return the stored table."""
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as the table's next version, which may be built from the current one, and return the stored table."""
+        spark = df.sparkSession
+        number = max(self.versions(spark, table, complete=False), default=0) + 1
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
-        return df.sparkSession.read.parquet(self.path(table))
+        writer.parquet(f"{self.path(table)}/version={number:08}")
+        return self.read(spark, table, df.schema, number)
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Append ``df`` to ``table`` (creating it when absent)."""
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
+        writer.parquet(self._folder(df.sparkSession, table))
 
     def replace_partition(self, df: DataFrame, table: str, *columns: str) -> None:
         """Overwrite only the partitions by ``columns`` present in ``df``, so a replayed batch is idempotent."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*columns).parquet(self.path(table)))
+         .partitionBy(*columns).parquet(self._folder(df.sparkSession, table)))

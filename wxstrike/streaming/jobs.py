@@ -198,7 +198,7 @@ def enrich_report_stream(stream: DataFrame, links: DataFrame, observations: Data
 # --------------------------------------------------------------------------- observation files
 
 def ingest_file_stream(spark: SparkSession, landing: str, store: Store, checkpoint: str,
-                       files_per_batch: int = 100) -> DataFrame:
+                       files_per_batch: int = 100, pattern: str = "*.csv") -> DataFrame:
     """Ingest observation files as they land in ``landing``, each file exactly once.
 
     The file source lists new files (only their paths are read here; the content column is
@@ -211,14 +211,14 @@ def ingest_file_stream(spark: SparkSession, landing: str, store: Store, checkpoi
     from ..sources.files import BINARY_FILE_SCHEMA
 
     listing = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-               .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
+               .option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
                .option("maxFilesPerTrigger", files_per_batch).load(landing).select("path"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # At most ``files_per_batch`` paths: the batch's file list, not its data.
         paths = [r["path"] for r in batch.collect()]
         if paths:
-            ingest_files(spark, paths, store, batch_id=batch_id)
+            ingest_files(spark, paths, store, batch_id=batch_id, pattern=pattern)
 
     run_until_caught_up(listing.writeStream.foreachBatch(write), checkpoint)
     return stored_observations(spark, store)
