@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.geo import station_id
 from ..operators import incidents as inc
@@ -96,7 +97,8 @@ def quarantine_bad_times(spark: SparkSession, tables: str, store: Store | None =
     store, run = open_store(spark, store, "quarantine"), uuid.uuid4().hex
     bad = inc.quarantined_times(src.strike_reports(spark, tables))
     store.append(bad.withColumn("run", F.lit(run)), "quarantine", partition_by=["run"])
-    return store.read(spark, "quarantine").filter(F.col("run") == run).drop("run")
+    schema = StructType([*bad.schema.fields, StructField("run", StringType())])
+    return store.read(spark, "quarantine", schema).filter(F.col("run") == run).drop("run")
 
 
 def stage_incidents(spark: SparkSession, tables: str, store: Store | None = None,

@@ -26,6 +26,7 @@ from ..sources.store import Store, checkpointed
 from .common import compute_links, open_store, staged, station_table, stored_links, worklist
 
 RESUME_MODES = ("keys", "watermark")
+ENRICHED_ROUNDS = StructType(ENRICHED.fields + [StructField("round", LongType())])
 
 
 # --------------------------------------------------------------------------- worklist
@@ -147,15 +148,17 @@ def enrich_in_batches(spark: SparkSession, full_worklist: DataFrame, observation
     reads the largest stored round and continues after it. ``max_rounds`` stops early (as a stop
     of the job would). Returns the number of rounds run.
     """
-    stored = store.read(spark, table, StructType(ENRICHED.fields + [StructField("round", LongType())]))
+    stored = store.read(spark, table, ENRICHED_ROUNDS)
     done = stored.agg(F.max("round")).first()[0]
     start = -1 if done is None else int(done)
     pending = full_worklist.join(stored.select("INDEX_NR"), "INDEX_NR", "left_anti")
     ordered = temporal.ordered_worklist(pending)
     numbered = ordered.select(*WORKLIST_COLUMNS, (F.floor((F.col("position") - 1) / batch_size) + start + 1)
                               .cast("bigint").alias("round"))
-    enriched = checkpointed(temporal.attach_observation(numbered.drop("round"), observations)
-                            .join(numbered.select("INDEX_NR", "round"), "INDEX_NR"))
+    # Stored by round, so that each round reads only its own rows.
+    enriched = (temporal.attach_observation(numbered.drop("round"), observations)
+                .join(numbered.select("INDEX_NR", "round"), "INDEX_NR").select(*ENRICHED_ROUNDS.names))
+    enriched = store.replace(enriched, f"{table}_pending", partition_by=["round"])
     last = enriched.agg(F.max("round")).first()[0]
     rounds = 0
     if last is None:
@@ -175,7 +178,7 @@ def enrich_in_batches_until_done(spark: SparkSession, tables: str, store: Store
     links = stored_links(spark, tables, store)
     wl = checkpointed(worklist(spark, tables, links))
     enrich_in_batches(spark, wl, src.weather_obs(spark, tables), store, batch_size)
-    return store.read(spark, "enriched_batches").select(*ENRICHED_COLUMNS)
+    return store.read(spark, "enriched_batches", ENRICHED_ROUNDS).select(*ENRICHED_COLUMNS)
 
 
 def nearest_station_with_observation(spark: SparkSession, tables: str) -> DataFrame:

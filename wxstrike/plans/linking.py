@@ -62,7 +62,7 @@ def link_new_airports(spark: SparkSession, tables: str, store: Store | None = No
     if store.read(spark, "links", LINKS).isEmpty():
         stored_links(spark, tables, store)
     add_links_for_new_airports(spark, tables, store)
-    return store.read(spark, "links")
+    return store.read(spark, "links", LINKS)
 
 
 def add_links_for_new_airports(spark: SparkSession, tables: str, store: Store) -> None:

@@ -90,7 +90,12 @@ def held_out_auc(scored: DataFrame) -> float | None:
 
 
 def damage_risk_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit the damage-risk model and score every enriched incident (training and held-out)."""
+    """Fit the damage-risk model and score every enriched incident (training and held-out).
+
+    Without any weather observed at a training incident there is nothing to learn from, and no row is returned.
+    """
     rows = training_rows(spark, tables).cache()
+    if rows.filter("split = 'train' and temp_c is not null").isEmpty():
+        return rows.limit(0).select("INDEX_NR", "split", F.col("INDICATED_DAMAGE").alias("damaged"), F.lit(0.0).alias("damage_probability"))
     model = fit_risk_model(rows)
     return score(model, rows)

@@ -76,11 +76,13 @@ class Store:
             raise ValueError(f"{table} has no complete version {version}")
         return f"{self.path(table)}/version={version or known[-1]:08}" if known else self.path(table)
 
-    def read(self, spark: SparkSession, table: str, schema: StructType | None = None, version: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, schema: StructType | str | None = None, version: int | None = None) -> DataFrame:
         """Read a stored table; an absent or empty table reads as empty when its schema is given."""
         folder = self._folder(spark, table, version)
         if schema is None:
             return spark.read.parquet(folder)
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
         try:
             return spark.read.schema(schema).parquet(folder).select(*schema.names)
         except AnalysisException as error:

@@ -62,7 +62,8 @@ def partials_sink(store: Store, table: str, partial: Callable[[DataFrame], DataF
 def _stream_partials(stream: DataFrame, store: Store, table: str, checkpoint: str,
                      partial: Callable[[DataFrame], DataFrame]) -> DataFrame:
     run_until_caught_up(stream.writeStream.foreachBatch(partials_sink(store, table, partial)), checkpoint)
-    return store.read(stream.sparkSession, table)
+    schema = partial(stream.sparkSession.createDataFrame([], stream.schema)).schema
+    return store.read(stream.sparkSession, table, StructType([*schema.fields, StructField("batch_id", LongType())]))
 
 
 # --------------------------------------------------------------------------- observations
@@ -151,7 +152,7 @@ def time_quality_counts(stream: DataFrame, store: Store, checkpoint: str) -> Dat
                                 "time_class_counts", "batch_id")
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
-    return (store.read(stream.sparkSession, "time_class_counts").groupBy("reason")
+    return (store.read(stream.sparkSession, "time_class_counts", "reason string, n bigint, batch_id bigint").groupBy("reason")
             .agg(F.sum("n").cast("bigint").alias("n")))
 
 
@@ -184,15 +185,14 @@ def enrich_report_stream(stream: DataFrame, links: DataFrame, observations: Data
         batch = checkpointed(batch)
         store.replace_partition(inc.quarantined_times(batch).select("*", bid), "quarantine", "batch_id")
         wl = temporal.build_worklist(inc.staged_incidents(batch), links)
-        if store.has(spark, "enriched_stream"):
-            done = store.read(spark, "enriched_stream")
-            wl = wl.join(done.filter(F.col("batch_id") != int(batch_id)).select("INDEX_NR"), "INDEX_NR", "left_anti")
+        done = store.read(spark, "enriched_stream", StructType([*ENRICHED.fields, StructField("batch_id", LongType())]))
+        wl = wl.join(done.filter(F.col("batch_id") != int(batch_id)).select("INDEX_NR"), "INDEX_NR", "left_anti")
         wl = checkpointed(wl)
         rows = temporal.attach_observation(wl, observations, pick)
         store.replace_partition(rows.select("*", bid), "enriched_stream", "batch_id")
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
-    return store.read(spark, "enriched_stream", ENRICHED).select(*ENRICHED.names)
+    return store.read(spark, "enriched_stream", ENRICHED)
 
 
 # --------------------------------------------------------------------------- observation files
