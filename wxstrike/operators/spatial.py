@@ -26,7 +26,9 @@ proves it small, and the per-position minimum is combined map-side before its sh
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -247,6 +249,51 @@ def link_airports(points: DataFrame, stations: DataFrame, metric: str = "legacy"
     return best_per_airport(per_point)
 
 
+def nearest_within(points: DataFrame, stations: DataFrame, metric: str = "legacy") -> DataFrame:
+    """For every position the nearest station that is no farther than its ``reach``; positions without one get no row.
+
+    The reach tells at which grid level the block of cells around a position holds every station that counts, so
+    each position looks into one level only, and all of them in a single join.
+    """
+    stations = stations.filter(_finite(F.col("station_lat")) & _finite(F.col("station_lon")))
+    levels, counts = _grid_levels(points, stations, metric, LINK_BAND_RAD * (1.0 if metric == "legacy" else 180.0 / math.pi))
+    needed = F.col("reach") / (MILES_PER_DEGREE * BOUND_MARGIN * lon_scale("air_lat", metric))
+    level = F.floor(F.log(needed / levels[0]) / math.log(LEVEL_GROWTH)) + 1.0
+    level = F.greatest(F.lit(0.0), F.least(F.coalesce(level, F.lit(0.0)), F.lit(len(levels) - 1.0))).cast("int")
+    size = F.lit(levels[0]) * F.pow(F.lit(float(LEVEL_GROWTH)), F.col("level"))
+
+    def cell(c: str) -> Column:
+        return F.floor(to_metric_units(c, metric) / size)
+
+    near = (stations.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(levels) - 1))))
+            .withColumn("o", F.explode(_block_offsets()))
+            .select(*stations.columns, "level", (cell("station_lat") + F.col("o.di")).alias("ci"), (cell("station_lon") + F.col("o.dj")).alias("cj")))
+    at = points.withColumn("level", level).select("*", cell("air_lat").alias("ci"), cell("air_lon").alias("cj"))
+    pairs = (at.join(_broadcast_if_small(near, 9 * len(levels) * counts["stations"]), ["level", "ci", "cj"])
+             .withColumn("distance", distance("air_lat", "air_lon", "station_lat", "station_lon", metric))
+             .filter(F.col("distance") <= F.col("reach")))
+    return (pairs.groupBy(*POINT_KEYS).agg(F.min(_pair_key(False)).alias("b"))
+            .select(*POINT_KEYS, "b.meteostation_id", "b.station_lat", "b.station_lon", "b.distance"))
+
+
+def refresh_links(links: DataFrame, points: DataFrame, before: DataFrame, after: DataFrame, metric: str = "legacy") -> DataFrame:
+    """The link table for the catalogue ``after``, from the ``links`` made with the catalogue ``before``.
+
+    Only airports whose station is gone or has moved are searched anew. All others keep their link unless one of the
+    new or moved stations is nearer, which is looked for within the distance of the present link.
+    """
+    links, points = checkpointed(links), _as_points(points)
+    old, new = _as_stations(before), _as_stations(after)
+    station = ["meteostation_id", "station_lat", "station_lon"]
+    gone, come = checkpointed(old.subtract(new)), checkpointed(new.subtract(old))
+    lost = links.join(gone, reduce(and_, [links[c].eqNullSafe(gone[c]) for c in station]), "left_semi")
+    kept = checkpointed(links.join(lost.select("airport_id"), "airport_id", "left_anti").filter(_finite(F.col("distance"))))
+    held = kept.select("airport_id", F.col("distance").alias("reach"))
+    nearer = nearest_within(points.join(held, "airport_id"), come, metric)
+    searched = link_airports(points.join(held, "airport_id", "left_anti"), after, metric)
+    return best_per_airport(kept.select(nearer.columns).unionByName(nearer)).unionByName(searched)
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the first row per key under ``order`` (``row_number() = 1``; a group limit in the plan)."""
     from pyspark.sql import Window

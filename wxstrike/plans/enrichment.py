@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -275,12 +275,17 @@ def flatten_enriched_weather(spark: SparkSession, tables: str) -> DataFrame:
 VISIBILITY_BANDS = ["none", "<1600", "1600-4999", "5000-9999", ">=10000"]
 
 
+def visibility_band(visibility: Column) -> Column:
+    """The band of a visibility in metres, ``none`` without one."""
+    return (F.when(visibility.isNull(), "none").when(visibility < 1600, "<1600").when(visibility < 5000, "1600-4999")
+            .when(visibility < 10000, "5000-9999").otherwise(">=10000"))
+
+
 def damage_by_visibility(spark: SparkSession, tables: str) -> DataFrame:
     """Incidents, damaged incidents and damage rate per band of visibility at the time."""
     enriched = attach_nearest_observation(spark, tables)
     vis = weather.visibility_m(F.get_json_object("json_data", "$.VIS"))
-    band = (F.when(vis.isNull(), "none").when(vis < 1600, "<1600").when(vis < 5000, "1600-4999")
-            .when(vis < 10000, "5000-9999").otherwise(">=10000"))
+    band = visibility_band(vis)
     damage = (src.strike_reports(spark, tables).select("INDEX_NR", "INDICATED_DAMAGE")
               .dropDuplicates(["INDEX_NR"]))
     return (enriched.join(damage, "INDEX_NR", "left")
@@ -288,3 +293,22 @@ def damage_by_visibility(spark: SparkSession, tables: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("incidents"),
                  F.count(F.when(F.col("INDICATED_DAMAGE") == 1, 1)).alias("damaged"))
             .withColumn("damage_rate", F.col("damaged").cast("double") / F.col("incidents")))
+
+
+def strike_rate_by_visibility(spark: SparkSession, tables: str) -> DataFrame:
+    """Incidents per thousand observed station-hours, by band of the hour's lowest visibility.
+
+    How often each visibility occurs comes from the linked stations' observations, one value per station and clock
+    hour. Hours and incidents meet in one outer join, so the observations are read once.
+    """
+    links = checkpointed(compute_links(spark, tables))
+    linked = temporal.sized_broadcast(links.select(F.col("meteostation_id").alias("STATION")).dropna().distinct())
+    observed = (src.weather_obs(spark, tables).select("STATION", times.floor_to_hour("DATE").alias("hour"), weather.visibility_m("VIS").alias("visibility"))
+                .filter(F.col("visibility").isNotNull()).join(linked, "STATION", "left_semi")
+                .groupBy("STATION", "hour").agg(F.min("visibility").alias("visibility")))
+    struck = (worklist(spark, tables, links).groupBy(F.col("meteostation_id").alias("STATION"), times.floor_to_hour("raw_incidented_at").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("incidents")))
+    hours = F.count("visibility").alias("station_hours")
+    return (observed.join(struck, ["STATION", "hour"], "full_outer").groupBy(visibility_band(F.col("visibility")).alias("band"))
+            .agg(hours, F.coalesce(F.sum("incidents"), F.lit(0)).alias("incidents"))
+            .withColumn("incidents_per_1000_hours", F.when(F.col("station_hours") > 0, 1000.0 * F.col("incidents") / F.col("station_hours"))))

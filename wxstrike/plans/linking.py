@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.files import local_file_name, observation_url
-from ..operators import spatial
+from ..operators import spatial, stations
 from ..settings import LINK_BAND_RAD, OBSERVATION_BASE_URL
 from ..sources import tables as src
 from ..schemas import LINKS
@@ -79,6 +79,22 @@ def add_links_for_new_airports(spark: SparkSession, tables: str, store: Store) -
         store.append(fresh, "links")
 
 
+def station_link_changes(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
+    """Bring the link table in line with a later station catalogue and show what changed for every airport id.
+
+    The stored links become those of the later catalogue.
+    """
+    store = open_store(spark, store, "link-changes")
+    points = spatial.airport_points(src.strike_reports(spark, tables))
+    later = stations.station_catalogue(src.read_table(spark, tables, "isd_history_later"))
+    old = stored_links(spark, tables, store)
+    new = store.replace(spatial.refresh_links(old, points, station_table(spark, tables), later), "links")
+    one, two = ([F.col(c).alias(f"{version}_{c}") for c in ("meteostation_id", "distance", "rn")] for version in ("old", "new"))
+    both = old.select("airport_id", *one).join(new.select("airport_id", *two), "airport_id", "full_outer")
+    same = F.col("old_meteostation_id").eqNullSafe(F.col("new_meteostation_id")) & F.col("old_rn").eqNullSafe(F.col("new_rn"))
+    return both.select("airport_id", "old_meteostation_id", "new_meteostation_id", "old_distance", "new_distance", (~same).alias("station_changed"))
+
+
 def list_linked_stations(spark: SparkSession, tables: str, links: DataFrame | None = None) -> DataFrame:
     """Distinct non-null station ids of the link table: the stations whose files are needed."""
     links = links if links is not None else compute_links(spark, tables)
@@ -90,9 +106,9 @@ def observation_download_manifest(spark: SparkSession, tables: str, years: tuple
                                   store: Store | None = None) -> DataFrame:
     """One address per (linked station, year), also written as a text file, one per line."""
     store = open_store(spark, store, "manifest")
-    stations = list_linked_stations(spark, tables)
+    linked = list_linked_stations(spark, tables)
     year_rows = F.explode(F.array(*[F.lit(int(y)) for y in years])) if years else F.explode(F.array().cast("array<int>"))
-    manifest = (stations.select("meteostation_id", year_rows.alias("year"))
+    manifest = (linked.select("meteostation_id", year_rows.alias("year"))
                 .withColumn("url", observation_url(base_url, "year", "meteostation_id")))
     manifest.select("url").write.mode("overwrite").text(store.path("manifest_urls"))
     return manifest

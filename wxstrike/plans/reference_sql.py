@@ -8,6 +8,8 @@ jobs with free tie choices inside JSON text, and jobs that depend on files have
 
 from __future__ import annotations
 
+import re
+
 # Lenient clock pattern (whole-string match), hour/minute reader, and the cutoffs.
 _CLASS = r"""
     CASE WHEN TIME IS NULL THEN 'missing'
@@ -97,6 +99,32 @@ SELECT w.INDEX_NR, w.meteostation_id, w.raw_incidented_at, w.started_at, w.ended
 FROM worklist w LEFT JOIN picked p ON p.INDEX_NR = w.INDEX_NR"""
 
 
+def _renamed(sql: str, suffix: str, **tables: str) -> str:
+    """The same steps under names of their own, over other input tables."""
+    for name in re.findall(r"(\w+) AS \(\s*SELECT", sql):
+        sql = re.sub(rf"\b{name}\b", name + suffix, sql)
+    for old, new in tables.items():
+        sql = re.sub(rf"\b{old}\b", new, sql)
+    return sql
+
+
+# Reports after a later export, and links that also cover its new airports.
+_REVISED = _WORKLIST + """,
+reports_2 AS (
+    SELECT * FROM strike_updates
+    UNION ALL SELECT * FROM strike_reports WHERE INDEX_NR NOT IN (SELECT INDEX_NR FROM strike_updates)),
+unlinked AS (
+    SELECT * FROM (SELECT * FROM strike_reports UNION ALL SELECT * FROM strike_updates)
+    WHERE AIRPORT_ID NOT IN (SELECT airport_id FROM links))""" + "," + _renamed(_links("added"), "", strike_reports="unlinked") + """,
+links_2 AS (SELECT * FROM links UNION ALL SELECT * FROM added),""" + _renamed(_STAGED, "_2", strike_reports="reports_2") + """,
+worklist_2 AS (
+    SELECT s.INDEX_NR, l.meteostation_id, s.raw_incidented_at,
+           s.raw_incidented_at - INTERVAL 30 MINUTE AS started_at, s.raw_incidented_at + INTERVAL 30 MINUTE AS ended_at
+    FROM staged_2 s JOIN links_2 l ON s.airport_id = l.airport_id
+    WHERE s.raw_incidented_at > TIMESTAMP '2018-01-01')"""
+
+_VISIBILITY = """CASE WHEN regexp_full_match(split_part(VIS, ',', 1), '[0-9+-]+') THEN nullif(TRY_CAST(split_part(VIS, ',', 1) AS BIGINT), 999999) END"""
+
 _NEAREST_ORDER = "abs(epoch_us(DATE) - epoch_us(raw_incidented_at)), DATE"
 
 
@@ -237,6 +265,30 @@ def reference_sql() -> dict[str, str]:
         "linked_observations": links_only + """
             SELECT STATION, DATE, REPORT_TYPE, TMP, source_file FROM weather_obs
             WHERE STATION IN (SELECT meteostation_id FROM links)""",
+        "station_link_changes": links_only + "," + _renamed(_STATIONS + "," + _links(), "_later", isd_history="isd_history_later") + """
+            SELECT COALESCE(o.airport_id, n.airport_id) AS airport_id, o.meteostation_id AS old_meteostation_id,
+                   n.meteostation_id AS new_meteostation_id, o.distance AS old_distance, n.distance AS new_distance,
+                   o.rn IS DISTINCT FROM n.rn OR o.meteostation_id IS DISTINCT FROM n.meteostation_id AS station_changed
+            FROM links o FULL OUTER JOIN links_later n ON o.airport_id = n.airport_id""",
+        "strike_rate_by_visibility": "WITH" + _WORKLIST + """,
+            seen AS (
+                SELECT STATION, date_trunc('hour', DATE) AS hour, min(""" + _VISIBILITY + """) AS v FROM weather_obs
+                WHERE STATION IN (SELECT meteostation_id FROM links) GROUP BY ALL HAVING v IS NOT NULL),
+            struck AS (
+                SELECT INDEX_NR, s.v FROM worklist w LEFT JOIN seen s
+                ON s.STATION = w.meteostation_id AND s.hour = date_trunc('hour', w.raw_incidented_at)),
+            banded AS (
+                SELECT CASE WHEN v IS NULL THEN 'none' WHEN v < 1600 THEN '<1600' WHEN v < 5000 THEN '1600-4999'
+                            WHEN v < 10000 THEN '5000-9999' ELSE '>=10000' END AS band, hours, struck
+                FROM (SELECT v, 1 AS hours, 0 AS struck FROM seen UNION ALL SELECT v, 0, 1 FROM struck))
+            SELECT band, CAST(sum(hours) AS BIGINT) AS station_hours, CAST(sum(struck) AS BIGINT) AS incidents,
+                   CASE WHEN sum(hours) > 0 THEN 1000.0 * sum(struck) / sum(hours) END AS incidents_per_1000_hours
+            FROM banded GROUP BY band""",
+        "refresh_revised_incidents": "WITH" + _REVISED + _renamed(_enriched("DATE").removeprefix(_WORKLIST), "", worklist="worklist_2").replace(
+            "AS json_data", """AS json_data,
+                CASE WHEN b.INDEX_NR IS NULL THEN 'added' WHEN b.raw_incidented_at = w.raw_incidented_at
+                     AND b.meteostation_id IS NOT DISTINCT FROM w.meteostation_id THEN 'kept' ELSE 'revised' END AS change""") + """
+            LEFT JOIN worklist b ON b.INDEX_NR = w.INDEX_NR""",
         "yearly_coverage": """
             WITH i AS (SELECT CAST(year(INCIDENT_DATE) AS INT) AS year, count(DISTINCT INDEX_NR) AS incidents
                        FROM strike_reports GROUP BY 1),

@@ -65,16 +65,16 @@ class Store:
 
     def versions(self, spark: SparkSession, table: str, complete: bool = True) -> list[int]:
         """Numbers of the table's versions, from 1; unfinished ones only when ``complete`` is false."""
-        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/version=*" + ("/_SUCCESS" if complete else ""))
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}.versions/*" + ("/_SUCCESS" if complete else ""))
         found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        return sorted(int(re.search(r"version=(\d+)", f.getPath().toString())[1]) for f in found or [])
+        return sorted(int(re.search(r"\.versions/(\d+)", f.getPath().toString())[1]) for f in found or [])
 
     def _folder(self, spark: SparkSession, table: str, version: int | None = None) -> str:
         """Where a version lies, the latest complete one by default; a table that only grows has no versions."""
         known = self.versions(spark, table)
         if version is not None and version not in known:
             raise ValueError(f"{table} has no complete version {version}")
-        return f"{self.path(table)}/version={version or known[-1]:08}" if known else self.path(table)
+        return f"{self.path(table)}.versions/{version or known[-1]:08}" if known else self.path(table)
 
     def read(self, spark: SparkSession, table: str, schema: StructType | str | None = None, version: int | None = None) -> DataFrame:
         """Read a stored table; an absent or empty table reads as empty when its schema is given."""
@@ -108,7 +108,7 @@ class Store:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path(table)}/version={number:08}")
+        writer.parquet(f"{self.path(table)}.versions/{number:08}")
         return self.read(spark, table, df.schema, number)
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
