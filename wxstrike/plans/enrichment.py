@@ -312,3 +312,24 @@ def strike_rate_by_visibility(spark: SparkSession, tables: str) -> DataFrame:
     return (observed.join(struck, ["STATION", "hour"], "full_outer").groupBy(visibility_band(F.col("visibility")).alias("band"))
             .agg(hours, F.coalesce(F.sum("incidents"), F.lit(0)).alias("incidents"))
             .withColumn("incidents_per_1000_hours", F.when(F.col("station_hours") > 0, 1000.0 * F.col("incidents") / F.col("station_hours"))))
+
+
+def weather_before_incident(spark: SparkSession, tables: str, hours: int = 24) -> DataFrame:
+    """How the weather developed at each incident's station in the ``hours`` before it.
+
+    Number of observation times, lowest and highest temperature, strongest wind, lowest visibility, and how much
+    the pressure changed from its first to its last reading.
+    """
+    wl = checkpointed(build_enrichment_worklist(spark, tables))
+    before = wl.withColumns({"started_at": F.col("raw_incidented_at") - times.minutes(60 * hours), "ended_at": F.col("raw_incidented_at")})
+    pairs = temporal.observations_in_window(before, src.weather_obs(spark, tables), ["TMP", "WND", "VIS", "SLP"])
+    temp, pressure = weather.temperature_c("obs_TMP"), weather.sea_level_pressure_hpa("obs_SLP")
+    per_time = pairs.groupBy("INDEX_NR", "obs_DATE").agg(
+        F.min(temp).alias("temp_min_c"), F.max(temp).alias("temp_max_c"), F.max(weather.wind_speed_ms("obs_WND")).alias("wind_max_ms"),
+        F.min(weather.visibility_m("obs_VIS")).alias("visibility_min_m"), F.min(pressure).alias("slp"))
+    read_at = F.when(F.col("slp").isNotNull(), F.col("obs_DATE"))
+    found = per_time.groupBy("INDEX_NR").agg(
+        F.count(F.lit(1)).alias("observation_times"), F.min("temp_min_c").alias("temp_min_c"), F.max("temp_max_c").alias("temp_max_c"),
+        F.max("wind_max_ms").alias("wind_max_ms"), F.min("visibility_min_m").alias("visibility_min_m"),
+        (F.max_by("slp", read_at) - F.min_by("slp", read_at)).alias("slp_change_hpa"))
+    return wl.select("INDEX_NR").join(found, "INDEX_NR", "left").withColumn("observation_times", F.coalesce("observation_times", F.lit(0)).cast("bigint"))

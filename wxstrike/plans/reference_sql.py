@@ -123,7 +123,13 @@ worklist_2 AS (
     FROM staged_2 s JOIN links_2 l ON s.airport_id = l.airport_id
     WHERE s.raw_incidented_at > TIMESTAMP '2018-01-01')"""
 
-_VISIBILITY = """CASE WHEN regexp_full_match(split_part(VIS, ',', 1), '[0-9+-]+') THEN nullif(TRY_CAST(split_part(VIS, ',', 1) AS BIGINT), 999999) END"""
+def _part(column: str, index: int, missing: int) -> str:
+    """A coded part as a number, NULL for its missing marker."""
+    part = f"split_part({column}, ',', {index})"
+    return f"CASE WHEN regexp_full_match({part}, '[0-9+-]+') THEN nullif(TRY_CAST({part} AS BIGINT), {missing}) END"
+
+
+_VISIBILITY = _part("VIS", 1, 999999)
 
 _NEAREST_ORDER = "abs(epoch_us(DATE) - epoch_us(raw_incidented_at)), DATE"
 
@@ -289,6 +295,37 @@ def reference_sql() -> dict[str, str]:
                 CASE WHEN b.INDEX_NR IS NULL THEN 'added' WHEN b.raw_incidented_at = w.raw_incidented_at
                      AND b.meteostation_id IS NOT DISTINCT FROM w.meteostation_id THEN 'kept' ELSE 'revised' END AS change""") + """
             LEFT JOIN worklist b ON b.INDEX_NR = w.INDEX_NR""",
+        "weather_before_incident": "WITH" + _WORKLIST + """,
+            seen AS (
+                SELECT INDEX_NR, DATE, """ + ", ".join(f"{v} / {d} AS {n}" if d else f"{v} AS {n}" for n, v, d in [
+                    ("t", _part("TMP", 1, 9999), "10.0"), ("w", _part("WND", 4, 9999), "10.0"), ("v", _part("VIS", 1, 999999), ""), ("p", _part("SLP", 1, 99999), "10.0")]) + """
+                FROM worklist JOIN weather_obs ON STATION = meteostation_id
+                 AND DATE BETWEEN raw_incidented_at - INTERVAL 24 HOUR AND raw_incidented_at),
+            pressure AS (SELECT INDEX_NR, DATE, min(p) AS p FROM seen WHERE p IS NOT NULL GROUP BY ALL)
+            SELECT INDEX_NR, count(DISTINCT DATE) AS observation_times, min(t) AS temp_min_c, max(t) AS temp_max_c,
+                   max(w) AS wind_max_ms, CAST(min(v) AS INTEGER) AS visibility_min_m,
+                   (SELECT arg_max(p, DATE) - arg_min(p, DATE) FROM pressure q WHERE q.INDEX_NR = i.INDEX_NR) AS slp_change_hpa
+            FROM worklist i LEFT JOIN seen USING (INDEX_NR) GROUP BY INDEX_NR""",
+        "compare_service_with_files": """
+            WITH answers AS (
+                SELECT station, strptime(start_date, '%Y-%m-%dT%H:%M:%S') AS lo, strptime(end_date, '%Y-%m-%dT%H:%M:%S') AS hi, records
+                FROM (SELECT *, CASE WHEN status_code = 200 AND json_valid(body) THEN
+                                     CASE WHEN json_type(body) = 'ARRAY' THEN from_json(body, '["JSON"]') END END AS records FROM api_responses)
+                WHERE records IS NOT NULL),
+            listed AS (SELECT station, lo, hi, unnest(records) AS r FROM answers),
+            served AS (
+                SELECT station, try_strptime(r->>'DATE', '%Y-%m-%dT%H:%M:%S') AS seen_at, (r->>'REPORT_TYPE', r->>'TMP', r->>'DEW', r->>'WND', r->>'VIS', r->>'CIG', r->>'SLP')::VARCHAR AS f
+                FROM listed WHERE (r->>'STATION') = station AND seen_at BETWEEN lo AND hi),
+            filed AS (
+                SELECT STATION AS station, DATE AS seen_at, (REPORT_TYPE, TMP, DEW, WND, VIS, CIG, SLP)::VARCHAR AS f FROM weather_obs o
+                WHERE EXISTS (SELECT 1 FROM answers a WHERE a.station = o.STATION AND o.DATE BETWEEN a.lo AND a.hi)),
+            times AS (SELECT station, seen_at FROM served UNION SELECT station, seen_at FROM filed)
+            SELECT station, seen_at AS observed_at,
+                   CASE WHEN (station, seen_at) NOT IN (SELECT (station, seen_at) FROM filed) THEN 'service_only'
+                        WHEN (station, seen_at) NOT IN (SELECT (station, seen_at) FROM served) THEN 'files_only'
+                        WHEN EXISTS (SELECT 1 FROM served s JOIN filed g USING (station, seen_at, f) WHERE s.station = t.station AND s.seen_at = t.seen_at) THEN 'same'
+                        ELSE 'different' END AS result
+            FROM times t""",
         "yearly_coverage": """
             WITH i AS (SELECT CAST(year(INCIDENT_DATE) AS INT) AS year, count(DISTINCT INDEX_NR) AS incidents
                        FROM strike_reports GROUP BY 1),

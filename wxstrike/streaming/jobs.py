@@ -12,6 +12,7 @@ data present when it starts, in bounded batches, and stops.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 from operator import and_
@@ -19,9 +20,10 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ..functions import times
+from ..functions.weather import observation_json
 from ..operators import incidents as inc
 from ..operators import service, temporal
 from ..schemas import ENRICHED, TABLE_SCHEMAS
@@ -198,14 +200,16 @@ def enrich_report_stream(stream: DataFrame, links: DataFrame, observations: Data
 # --------------------------------------------------------------------------- observation files
 
 def ingest_file_stream(spark: SparkSession, landing: str, store: Store, checkpoint: str,
-                       files_per_batch: int = 100, pattern: str = "*.csv") -> DataFrame:
+                       files_per_batch: int = 100, pattern: str = "*.csv",
+                       after_load: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Ingest observation files as they land in ``landing``, each file exactly once.
 
     The file source lists new files (only their paths are read here; the content column is
     never selected, so files are not loaded twice) and records which files each micro-batch
     took in the checkpoint. Each batch loads its files with the by-name reader, rejecting files
     that lack a core column, and replaces its own partition of the observation store and the
-    ledger, so a replayed batch neither repeats nor skips a file.
+    ledger, so a replayed batch neither repeats nor skips a file. ``after_load`` is given each batch's
+    good records once they are stored.
     """
     from ..plans.files import ingest_files, stored_observations
     from ..sources.files import BINARY_FILE_SCHEMA
@@ -218,7 +222,38 @@ def ingest_file_stream(spark: SparkSession, landing: str, store: Store, checkpoi
         # At most ``files_per_batch`` paths: the batch's file list, not its data.
         paths = [r["path"] for r in batch.collect()]
         if paths:
-            ingest_files(spark, paths, store, batch_id=batch_id, pattern=pattern)
+            records = ingest_files(spark, paths, store, batch_id=batch_id, pattern=pattern)
+            if after_load:
+                after_load(records.filter("reason = 'ok'"), batch_id)
 
     run_until_caught_up(listing.writeStream.foreachBatch(write), checkpoint)
     return stored_observations(spark, store)
+
+
+REVISED = StructType([*ENRICHED.fields, StructField("revised", BooleanType())])
+LATE = "INDEX_NR bigint, observed_at timestamp_ntz, json_data string, batch_id bigint"
+
+
+def enrich_late_observations(spark: SparkSession, landing: str, store: Store, checkpoint: str,
+                             files_per_batch: int = 100, pattern: str = "*.csv") -> DataFrame:
+    """Re-enrich stored incidents whose window gains an earlier observation from files that arrive late.
+
+    The arriving observations look for the incidents, not the other way round: each batch stores, for the incidents
+    that it touches, its earliest observation in their window. Once the stream has caught up, the enriched table
+    takes what is earlier than its own and marks these rows as revised. A batch or a run that is repeated finds the
+    same observations and changes nothing.
+    """
+    def look_for_incidents(records: DataFrame, batch_id: int) -> None:
+        stored = store.read(spark, "enriched", ENRICHED).select(*temporal.WORKLIST_COLUMNS)
+        found = temporal.pick_observation(temporal.observations_in_window(stored, records))
+        late = found.select("INDEX_NR", "observed_at", observation_json(F.col("obs")).alias("json_data"))
+        store.replace_partition(late.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")), "late_observations", "batch_id")
+
+    ingest_file_stream(spark, landing, store, checkpoint, files_per_batch, pattern, look_for_incidents)
+    late = store.read(spark, "late_observations", LATE).groupBy("INDEX_NR").agg(F.min(F.struct("observed_at", "json_data")).alias("late"))
+    earlier = F.coalesce(F.col("late.observed_at") < F.coalesce("observed_at", F.lit(dt.datetime.max).cast("timestamp_ntz")), F.lit(False))
+    stored = store.read(spark, "enriched", REVISED).join(late, "INDEX_NR", "left").withColumn("earlier", earlier)
+    if not stored.filter("earlier").isEmpty():
+        newest = [F.when(F.col("earlier"), F.col(f"late.{c}")).otherwise(F.col(c)).alias(c) for c in ("observed_at", "json_data")]
+        store.replace(stored.select(*temporal.WORKLIST_COLUMNS, *newest, (F.col("earlier") | F.coalesce("revised", F.lit(False))).alias("revised")), "enriched")
+    return store.read(spark, "enriched", REVISED).withColumn("revised", F.coalesce("revised", F.lit(False)))
