@@ -23,6 +23,7 @@ BLOCK = 1024  # words
 SHARD_SLOTS = 1024
 MAX_SHARDS = 10_000  # a larger mix gets larger shards, since the draws are made for all shards at once
 BUCKET_DOCS = 100_000
+AT_ONCE = 100_000  # slots
 
 
 @dataclass
@@ -43,22 +44,32 @@ class Source:
         passes, rest = divmod(round(self.target), max(self.size, 1))
         if not rest:
             return passes * self.blocks, 0
-        tail = self.size - (self.blocks - 1) * BLOCK
-        order = permuted(np.arange(min(-(-rest // BLOCK) + 1, self.blocks)), self.blocks, self.seed + passes)
-        words = np.cumsum(np.where(order == self.blocks - 1, tail, BLOCK))
-        last = int(np.searchsorted(words, rest))
-        return passes * self.blocks + last + 1, int(words[last]) - rest
+        # only the last block is shorter; its slot tells whether it is among those that the rest needs
+        short = self.blocks * BLOCK - self.size
+        needed = -(-rest // BLOCK)
+        if permuted(np.array([self.blocks - 1]), self.blocks, self.seed + passes, back=True)[0] >= needed:
+            short = 0
+        elif needed * BLOCK - short < rest:
+            needed += 1
+        return passes * self.blocks + needed, needed * BLOCK - short - rest
 
 
-def permuted(index: np.ndarray, n: int, seed: int) -> np.ndarray:
-    """A pseudorandom permutation of 0..n-1 at the given places, by a Feistel network that walks back into range."""
+def permuted(index: np.ndarray, n: int, seed: int, back: bool = False) -> np.ndarray:
+    """A pseudorandom permutation of 0..n-1 at the given places, by a Feistel network that walks back into range.
+
+    With ``back`` the places at which the permutation has the given values.
+    """
     half = np.uint64(max(1, (max(n - 1, 1).bit_length() + 1) // 2))
     mask = (np.uint64(1) << half) - np.uint64(1)
     out, todo = index.astype(np.uint64), np.ones(len(index), bool)
     while todo.any():
         left, right = out[todo] >> half, out[todo] & mask
-        for turn in range(4):
-            left, right = right, left ^ (mix(right + np.uint64((seed * 4 + turn) * 0x9E3779B97F4A7C15 % 2**64)) & mask)
+        for turn in reversed(range(4)) if back else range(4):
+            key = np.uint64((seed * 4 + turn) * 0x9E3779B97F4A7C15 % 2**64)
+            if back:
+                left, right = right ^ (mix(left + key) & mask), left
+            else:
+                left, right = right, left ^ (mix(right + key) & mask)
         out[todo] = left << half | right
         todo = out >= n
     return out.astype(np.int64)
@@ -86,6 +97,21 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "source", "row")), pa.array(size)], ["doc_id", "source", "row", "size"])
 
 
+def _drawn(random: np.random.Generator, left: np.ndarray, size: int) -> np.ndarray:
+    """How many of ``size`` slots, drawn without replacement, come from each source."""
+    if left.sum() < 10**9:  # NumPy's limit
+        return random.multivariate_hypergeometric(left, size, method="marginals")
+    out, rest = np.zeros_like(left), int(left.sum())
+    for i, own in enumerate(left.tolist()):  # beyond it the draws follow a normal curve all but exactly
+        share, rest = own / rest, rest - own
+        spread = size * share * (1 - share) * max(rest + own - size, 0) / max(rest + own - 1, 1)
+        out[i] = min(max(round(random.normal(size * share, spread**0.5)), size - rest, 0), own, size)
+        size -= int(out[i])
+        if not rest:
+            break
+    return out
+
+
 def _draw_shards(sources: list[Source], seed: int) -> list[tuple[str, int, int, int]]:
     """For each shard and source: key, shard, first slot number and number of slots."""
     left = np.array([s.slots()[0] for s in sources], np.int64)
@@ -93,22 +119,25 @@ def _draw_shards(sources: list[Source], seed: int) -> list[tuple[str, int, int,
     size = max(SHARD_SLOTS, -(-total // MAX_SHARDS))
     random = np.random.default_rng(seed)
     for shard in range(-(-total // size)):
-        drawn = random.multivariate_hypergeometric(left, min(size, int(left.sum())), method="marginals")
+        drawn = _drawn(random, left, min(size, int(left.sum())))
         out += [(sources[i].key, shard, int(done[i]), int(drawn[i])) for i in np.flatnonzero(drawn)]
         left, done = left - drawn, done + drawn
     return out
 
 
 def _slots(sources: dict[str, Source]):
+    ends = {key: source.slots() for key, source in sources.items()}
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, shard, first, count in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            rows = zip(*(c.to_pylist() for c in batch.columns), strict=True)
+            for key, shard, first, count in ((k, s, i, min(AT_ONCE, f + c - i)) for k, s, f, c in rows for i in range(f, f + c, AT_ONCE)):
                 source, number = sources[key], np.arange(first, first + count)
                 turn, place = np.divmod(number, source.blocks)
                 block = np.empty(count, np.int64)
                 for one in np.unique(turn):
                     block[turn == one] = permuted(place[turn == one], source.blocks, source.seed + int(one))
-                last, cut = source.slots()
+                last, cut = ends[key]
                 words = np.minimum(BLOCK, source.size - block * BLOCK) - np.where(number == last - 1, cut, 0)
                 yield pa.record_batch([pa.array([key] * count), *map(pa.array, (np.full(count, shard), number, block, words))], ["key", "shard", "slot", "block", "words"])
 
@@ -156,7 +185,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     parts = placed.where("size > 0").select("doc_id", "row", "key", "bucket", "number", "start", end.alias("end"), F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((end - 1) / BLOCK))).alias("block"))
     first = F.greatest("start", F.col("block") * BLOCK)
     taken = F.least("end", F.col("block") * BLOCK + F.col("words")) - first
-    pieces = parts.join(slots, ["key", "block"]).select("doc_id", "row", "key", "bucket", "number", "shard", "slot", (first - F.col("start")).alias("first_word"), taken.alias("words")).where("words > 0")
+    # Spark takes the slots for a small table, whatever their number
+    pieces = parts.join(slots.hint("merge"), ["key", "block"]).select("doc_id", "row", "key", "bucket", "number", "shard", "slot", (first - F.col("start")).alias("first_word"), taken.alias("words")).where("words > 0")
     return Mix(placed, pieces)
 
 
