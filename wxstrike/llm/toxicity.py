@@ -48,25 +48,26 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (first, last, score) of a sequence, in linear time.
 
     Candidates are kept with the running total before and after them; a new positive score is joined
-    with the earlier candidates that it dominates.
+    with the earlier candidates that it dominates. Each candidate knows the nearest earlier one that starts from a
+    lower total, so the search never looks at those in between again.
     """
-    held: list[tuple[int, int, float, float]] = []
+    held: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        first, low = i, before
+        first, low, j = i, before, len(held) - 1
         while True:
-            j = len(held) - 1
             while j >= 0 and held[j][2] >= low:
-                j -= 1
+                j = held[j][4]
             if j < 0 or held[j][3] >= total:
                 break
-            first, low = held[j][0], held[j][2]
+            first, _, low, _, lower = held[j]
             del held[j:]
-        held.append((first, i, low, total))
-    return [(first, last, high - low) for first, last, low, high in held]
+            j = lower
+        held.append((first, i, low, total, j))
+    return [(first, last, high - low) for first, last, low, high, _ in held]
 
 
 @dataclass
@@ -186,6 +187,16 @@ def significance(model: ToxicityModel, n: int, found: list[tuple[int, int, float
     return max(excess, default=-float(np.log(model.rate * max(n, 1) + 1) + 1)) / 10
 
 
+def _totals(model: ToxicityModel, column: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
+    """Probability of label 1 and the significant passages of each text."""
+    totals, passages = [], []
+    for texts in slices(column):
+        for n, found in model.passages(texts):
+            totals.append(significance(model, n, found))
+            passages.append([{"from_byte": a, "to_byte": b, "score": s} for (a, b, s), x in zip(found, model.excess(n, found), strict=True) if x > 0])
+    return sigmoid(model.slope * np.array(totals) + model.intercept), passages
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score (0 to 1), predicted (1 from 0.5) and significant passages of every document.
 
@@ -195,12 +206,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            totals, passages = [], []
-            for texts in slices(batch.column("text")):
-                for n, found in model.passages(texts):
-                    totals.append(significance(model, n, found))
-                    passages.append([{"from_byte": a, "to_byte": b, "score": s} for (a, b, s), x in zip(found, model.excess(n, found), strict=True) if x > 0])
-            score = sigmoid(model.slope * np.array(totals) + model.intercept)
+            score, passages = _totals(model, batch.column("text"))
             kind = pa.list_(pa.struct([("from_byte", pa.int32()), ("to_byte", pa.int32()), ("score", pa.float32())]))
             yield pa.record_batch([batch.column("doc_id"), pa.array(score, pa.float64()), pa.array((score >= 0.5).astype(np.int32)), pa.array(passages, kind)], ["doc_id", "score", "predicted", "passages"])
 
@@ -211,3 +217,14 @@ def toxicity(docs: DataFrame, labels: DataFrame, allowed: Column | None = None,
     """Train on at most ``limit`` labelled rows that ``allowed`` admits, then score every document."""
     sample = labelled_sample(docs, labels, "toxic", F.lit(True) if allowed is None else allowed, limit)
     return score_toxicity(docs, fit(sample))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, limit: int = 6_000) -> DataFrame:
+    """The documents that are not predicted toxic, with all their columns; ids play no part in it."""
+    model = fit(labelled_sample(docs, labels, "toxic", F.lit(True), limit))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_totals(model, batch.column("text"))[0] < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
