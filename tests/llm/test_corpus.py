@@ -120,6 +120,22 @@ def test_mix_meets_targets(docs, texts, empty):
     assert all(r.taken <= 2 * r.size for r in rows)
     targets = {(r.source_size, r.target) for r in rows}
     assert sum(t for _, t in targets) == pytest.approx(1.5 * sum(r.size for r in rows))
+    sources = {i: None if i % 7 == 0 else f"s{i % 3}" for i, _ in texts}
+    sizes = Counter()
+    for i, text in texts:
+        sizes[sources[i]] += len(WORD.findall(text or ""))
+    wanted, free, left = {}, {"s0": 3, "s1": 1, "s2": 2, None: 3}, 1.5 * sum(sizes.values())
+    while True:  # by hand: whoever gets more than twice its size stops there, and the others share the rest
+        shares = {s: left * w / sum(free.values()) for s, w in free.items()}
+        full = [s for s in free if shares[s] > 2 * sizes[s]]
+        if not full:
+            break
+        for s in full:
+            wanted[s] = 2 * sizes[s]
+            left -= wanted[s]
+            del free[s]
+    wanted |= shares
+    assert all((r.source_size, r.target) == (sizes[sources[r.doc_id]], pytest.approx(wanted[sources[r.doc_id]])) for r in rows)
     assert all(abs(sum(r.taken for r in rows if (r.source_size, r.target) == key) - key[1]) < 1 for key in targets)
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.taken_words(mixing.mix_sources(docs)).collect()))
     pieces = mixing.mixed_documents(docs, mixed).collect()
@@ -132,6 +148,31 @@ def test_permutation_hits_every_place(n):
     assert sorted(mixing.permuted(np.arange(n), n, 5).tolist()) == list(range(n))
 
 
+@pytest.mark.parametrize("n", [1, 5, 1000])
+def test_permutation_goes_back(n):
+    assert mixing.permuted(mixing.permuted(np.arange(n), n, 8), n, 8, back=True).tolist() == list(range(n))
+
+
+def test_slots_reach_the_target():
+    draw = random.Random(8)
+    for _ in range(300):
+        source = mixing.Source("a", draw.randint(1, 9000), 0, draw.randint(0, 99))
+        source.target = draw.random() * 2 * source.size
+        last, cut = source.slots()
+        passes = [mixing.permuted(np.arange(source.blocks), source.blocks, source.seed + i) for i in range(3)]
+        words = [min(mixing.BLOCK, source.size - b * mixing.BLOCK) for b in np.concatenate(passes).tolist()]
+        assert sum(words[:last]) - cut == round(source.target) and 0 <= cut < max(words[last - 1 : last], default=1)
+
+
+def test_a_mix_of_ten_trillion_words_is_planned_at_once():
+    sources = [mixing.Source(str(i), (i + 1) * 10**12 + i, 1.5 * (i + 1) * 10**12, i) for i in range(4)]
+    drawn = mixing._draw_shards(sources, 0)
+    assert len(drawn) <= 4 * mixing.MAX_SHARDS
+    for source in sources:
+        own = [(first, n) for key, _, first, n in drawn if key == source.key]
+        assert own[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(own, own[1:])) and sum(own[-1]) == source.slots()[0]
+
+
 def test_encoding_equals_the_library(docs, texts, empty, monkeypatch):
     library = pytest.importorskip("sentencepiece")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -242,6 +283,17 @@ def test_main_text(spark):
     assert len(found) == 4
 
 
+def test_main_text_of_broken_and_long_pages():
+    """Hand-written pages with other layouts than the field was trained on."""
+    field = main_text.trained_field()
+    read = lambda page: main_text.extract_text(page, field)
+    assert read("<article><p title=it's>First one's here.</p><p alt='a>b'>Second is there.</p></article>") == "First one's here.\nSecond is there."
+    assert read('<body><div class="menu"><a href="/">Home</a></div><main><h1>Some title</h1><p data-x="1">It has one long sentence with a stop.</p></main></body>') == "Some title\nIt has one long sentence with a stop."
+    assert "<" not in read('<article><p class="open>Text that is lost.</p><p>And text that is kept.</p></article>')
+    assert read("<article>" + "<div><p>A sentence of some words.</p>" * 20_000) == "\n".join(["A sentence of some words."] * 20_000)
+    assert read("<p " * 50_000) == read("<!" * 50_000) == ""
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Clean prose, texts with invented insults, and shouted junk, with their labels."""
@@ -268,6 +320,23 @@ def test_held_out_accuracy(labelled, job, label):
     assert job(docs.limit(0), labels).count() == 0
 
 
+def test_segments_equal_brute_force():
+    """A maximal segment is the best of any stretch that holds it, and the best stretch found by splitting at it."""
+    def best(scores, at):
+        stretches = [(sum(scores[i:j]), i - j, -i) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        total, length, first = max(stretches, key=lambda s: (s[0], s[1]), default=(0, 0, 0))
+        if total <= 0:
+            return []
+        i, j = -first, -first - length
+        return best(scores[:i], at) + [(at + i, at + j - 1, total)] + best(scores[j:], at + j)
+
+    draw = random.Random(2)
+    for _ in range(300):
+        scores = [draw.uniform(-3, 3) for _ in range(draw.randint(0, 14))]
+        assert [x[:2] for x in toxicity.maximal_segments(scores)] == [x[:2] for x in best(scores, 0)]
+    assert len(toxicity.maximal_segments([1.0, -1.5] * 200_000)) == 200_000  # separate passages, in linear time
+
+
 def test_segments_are_maximal():
     assert toxicity.maximal_segments([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5]) == [(0, 0, 4), (2, 2, 3), (4, 10, 7)]
 

@@ -8,6 +8,7 @@ from one block to the next; Viterbi decoding picks the best labelling of the who
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -19,9 +20,11 @@ from pyspark.sql import DataFrame
 
 from wxstrike.llm.page_layouts import labelled_pages
 
+#: What follows a tag's name. A quote counts only where a value begins and only if it is closed; else the tag ends at the next >.
+ATTRIBUTES = r"""(?>[^>"'=]+|=\s*(?:"[^"]*"|'[^']*')|["'=])*+"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|select|button)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe|select|button)\b{ATTRIBUTES}(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 #: Elements that stand inside a line of text; all others begin a new block.
@@ -50,6 +53,9 @@ def read_blocks(page: str) -> list[Block]:
     """The blocks of a page that hold text, with white space joined and character references decoded."""
     blocks: list[Block] = []
     stack: list[tuple[str, list[str]]] = []  # open elements with the features that they hand down
+    handed: Counter[str] = Counter()  # how many open elements hand down each feature
+    opened: Counter[str] = Counter()
+    sections = ["none"]
     parts: list[str] = []
     linked = links = position = 0
 
@@ -57,11 +63,21 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
-            section = next((name for name, _ in reversed(stack) if name in SECTIONS), "none")
-            blocks.append(Block(text, [*{f for _, own in stack for f in own}, f"section {section}", *_form(text, linked)]))
+            blocks.append(Block(text, [*handed, f"section {sections[-1]}", *_form(text, linked)]))
         parts.clear()
         linked = 0
 
+    def close() -> str:
+        name, own = stack.pop()
+        opened[name] -= 1
+        if name in SECTIONS:
+            sections.pop()
+        for feature in own:
+            handed[feature] -= 1
+            if not handed[feature]:
+                del handed[feature]
+        return name
+
     for token in TOKEN.finditer(page):
         if token.start() > position:
             parts.append(page[position : token.start()])
@@ -76,14 +92,18 @@ def read_blocks(page: str) -> list[Block]:
             continue
         finish()
         if token[2]:
-            if any(name == open_name for open_name, _ in stack):
-                while stack.pop()[0] != name:
+            if opened[name]:
+                while close() != name:
                     pass
         elif name not in VOID:
             if stack and (stack[-1][0] == "p" or stack[-1][0] in CLOSES.get(name, ())):
-                stack.pop()
+                close()
             words = {w for found in NAMES.findall(token[4]) for w in WORD.findall("".join(found).lower())} if token[4] else ()
-            stack.append((name, [f"in {name}", *(f"named {w}" for w in words)]))
+            stack.append((name, [f"in {name}", *(f"named {w}" for w in sorted(words))]))
+            handed.update(stack[-1][1])
+            opened[name] += 1
+            if name in SECTIONS:
+                sections.append(name)
     parts.append(page[position:])
     finish()
     return blocks
