@@ -2,6 +2,9 @@
 
 ``STAGES`` lists the steps in order. Each takes the session, the documents that the step before it left, and the
 folder of tables, from which only the toxicity step reads: the labels it learns from.
+
+Documents without an id or a source pass like any others, except that repeated rows leave one copy. One without text
+holds nothing to mix and leaves with the steps that cut and mix texts. Without documents every step gives an empty table.
 """
 
 from __future__ import annotations
@@ -16,8 +19,7 @@ from wxstrike.sources.store import Store
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that are not predicted toxic."""
-    toxic = toxicity.toxicity(docs, read(spark, tables, "labels")).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.drop_toxic(docs, read(spark, tables, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
