@@ -215,6 +215,20 @@ def test_top_k_equals_all_products(spark):
     assert top_k.top_k(table.where("vec_id < 3"), F.lit(True)).count() == 6
 
 
+def test_top_k_leaves_out_what_cannot_score():
+    draw = np.random.default_rng(7)
+    centres = np.linalg.qr(draw.normal(size=(16, 16)))[0] * 1000
+    vectors = np.floor(centres[np.arange(3200) % 16] + draw.normal(size=(3200, 16)) * 20)
+    queries, whole = vectors[:320], vectors @ vectors[:320].T
+    best = top_k.Best(np.arange(320), 5, np.sort(whole[:800], axis=0)[-6])  # scores that a sample sets
+    assert top_k.search(queries, vectors, np.arange(3200), best) < 0.5 * 320 * 3200
+    for q in range(320):
+        assert best.ids[q].tolist() == [i for i in np.lexsort((np.arange(3200), -whole[:, q])) if i != q][:5]
+    floors = np.sort(whole, axis=0)[-6]
+    groups = [{"pivot": i, "radius": 200.0, "query_radius": 200.0, "floor": float(floors[i::16].min())} for i in range(16)]
+    assert top_k.meetings(groups, centres) == [(i, i) for i in range(16)]  # groups in other directions never meet
+
+
 def test_fuzzy_passages_find_the_shared_one(docs, empty):
     rows = fuzzy_passages.fuzzy_passages(docs).collect()
     assert set(range(50, 60)) <= {i for r in rows for i in (r.doc_id, r.other_id)}

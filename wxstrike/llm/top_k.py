@@ -1,9 +1,9 @@
 """Exact top-k search by inner product, with cover trees over queries and vectors.
 
-Vectors are dealt into blocks of neighbours, each query block meets each vector block in one task, and both get a
-cover tree there. Pairs of nodes are visited together: the covering radii bound every inner product between them,
-and a pair whose bound lies below the worst k-th score of its queries is left out. The search starts from the scores
-that a fixed sample of vectors gives each query, so most of the pruning works from the first pair on.
+Queries and vectors are grouped by the nearest of some pivots, and a fixed sample of vectors gives every query a first
+k-th score. The groups' covering radii bound every inner product between them; a pair of groups whose bound lies
+below the worst k-th score of its queries never meets. The others meet in blocks, one pair of blocks a task, where both
+get a cover tree, and pairs of nodes are visited together and left out by the same rule.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from wxstrike.sources.store import checkpointed
 PIVOTS = 64
 SAMPLE = 2_048
 VECTOR_BLOCK, QUERY_BLOCK = 8_192, 1_024
-LEAF = 128
+LEAF, BRANCHES = 64, 16
 
 
 @dataclass
@@ -36,23 +36,31 @@ class Node:
 
 
 def cover_tree(points: np.ndarray, rows: np.ndarray) -> Node:
-    """Children cover their rows within half the parent's radius; points too spread out for that form a leaf."""
+    """Children lie around up to BRANCHES rows that are far from each other, until these cover all within half the radius."""
     center = points[rows[0]]
-    distance = np.sqrt(((points[rows] - center) ** 2).sum(axis=1))
-    node = Node(rows, center, float(distance.max()), [])
+    away = np.sqrt(((points[rows] - center) ** 2).sum(axis=1))
+    node = Node(rows, center, float(away.max()), [])
     if len(rows) <= LEAF or not node.radius:
         return node
-    left, groups = rows, []
-    while len(left):
-        if len(groups) > len(rows) // 16:
-            return node
-        near = ((points[left] - points[left[0]]) ** 2).sum(axis=1) <= (node.radius / 2) ** 2
-        groups.append(left[near])
-        left = left[~near]
-    node.children = [cover_tree(points, g) for g in groups] if len(groups) > 1 else []
+    owner, count = np.zeros(len(rows), np.int64), 1
+    while count < BRANCHES and away.max() > node.radius / 2:
+        other = np.sqrt(((points[rows] - points[rows[away.argmax()]]) ** 2).sum(axis=1))
+        nearer = other < away
+        owner[nearer], away[nearer] = count, other[nearer]
+        count += 1
+    for child in range(count):
+        own = rows[owner == child]
+        if len(own):
+            node.children.append(cover_tree(points, own))
     return node
 
 
+def highest(one: np.ndarray, one_radius: float, two: np.ndarray, two_radius: float) -> float:
+    """A bound on the inner products between two groups, given their centres and radii."""
+    bound = one @ two + one_radius * np.linalg.norm(two) + two_radius * np.linalg.norm(one) + one_radius * two_radius
+    return float(bound + 1e-9 * abs(bound) + 1e-6)
+
+
 def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact inner products of whole numbers: in floating point while every sum fits, else as integers."""
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1]
@@ -70,31 +78,45 @@ class Best:
         self.scores = [np.zeros(0, np.int64)] * len(ids)
 
     def add(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        for q, own in zip(queries, scores, strict=True):
-            keep = (own >= self.worst[q]) & (ids != self.query_ids[q])
-            if keep.any():
-                found, score = np.append(self.ids[q], ids[keep]), np.append(self.scores[q], own[keep])
-                order = np.lexsort((found, -score))[: self.k]
-                self.ids[q], self.scores[q] = found[order], score[order]
-                if len(order) == self.k:
-                    self.worst[q] = max(self.worst[q], score[order[-1]])
-
-
-def search(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, best: Best) -> None:
-    """Visit node pairs, the most promising first, and leave out those that cannot improve any query's list."""
-    todo = [(cover_tree(queries, np.arange(len(queries))), cover_tree(vectors, np.arange(len(vectors))))]
+        better = (scores >= self.worst[queries][:, None]) & (ids != self.query_ids[queries][:, None])
+        for row in np.flatnonzero(better.any(axis=1)):
+            q, keep = queries[row], better[row]
+            found, score = np.append(self.ids[q], ids[keep]), np.append(self.scores[q], scores[row][keep])
+            order = np.lexsort((found, -score))[: self.k]
+            self.ids[q], self.scores[q] = found[order], score[order]
+            if len(order) == self.k:
+                self.worst[q] = max(self.worst[q], score[order[-1]])
+
+
+def search(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, best: Best) -> int:
+    """Visit node pairs, the most promising first, and leave out those that cannot improve any query's list.
+
+    Returns how many inner products were computed.
+    """
+    todo, computed = [(cover_tree(queries, np.arange(len(queries))), cover_tree(vectors, np.arange(len(vectors))))], 0
     while todo:
         one, two = todo.pop()
-        size_one, size_two = np.linalg.norm(one.center), np.linalg.norm(two.center)
-        bound = one.center @ two.center + one.radius * size_two + two.radius * size_one + one.radius * two.radius
-        if bound * (1 + 1e-9 * np.sign(bound)) + 1e-6 < best.worst[one.rows].min():
+        if highest(one.center, one.radius, two.center, two.radius) < best.worst[one.rows].min():
             continue
         if not one.children and not two.children:
+            computed += len(one.rows) * len(two.rows)
             best.add(one.rows, ids[two.rows], products(queries[one.rows], vectors[two.rows]))
         elif one.children and (not two.children or one.radius > two.radius):
             todo += [(child, two) for child in one.children]
         else:
             todo += sorted(((one, child) for child in two.children), key=lambda x: float(one.center @ x[1].center))
+    return computed
+
+
+def meetings(groups: list[dict], pivots: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of pivots (of queries, of vectors) whose groups can hold a score that some query still needs.
+
+    Each group has its ``pivot``, the ``radius`` around it, and for its queries ``query_radius`` and ``floor``, the lowest score to beat.
+    """
+    return [
+        (q["pivot"], v["pivot"]) for q in groups for v in groups
+        if q["floor"] is not None and highest(pivots[q["pivot"]], q["query_radius"], pivots[v["pivot"]], v["radius"]) >= q["floor"]
+    ]
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -120,50 +142,60 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     A component x counts as floor(256 x); the score is the whole-number inner product, ties go to the smaller
     vec_id. All rows but the query's own vec_id are candidates. Vectors that are null or hold null or non-finite
     components, and rows without vec_id, take no part. A shorter vector counts as ending in zeros. Rows that
-    share a vec_id count as one; if their vectors differ, always the same one of them is taken. Queries and
-    vectors meet block by block, so the work is their product less what the trees prune.
+    share a vec_id count as one; if their vectors differ, always the same one of them is taken. The work is the
+    product of queries and vectors less what the groups and trees prune: most of it where vectors form clusters,
+    little where they point in all directions alike.
     """
     points = vectors.where("vec_id is not null").select("vec_id", "embedding").mapInArrow(_whole_numbers, "vec_id long, v binary")
     points = points.groupBy("vec_id").agg(F.max("v").alias("v"))
     sample = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()  # fits blocks and first bounds only
     known, known_ids = _matrix(sample.column("v"), 1), sample.column("vec_id").to_numpy()
 
+    pivots = known[:PIVOTS]
+
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pivot of each vector, its distance from it, and for queries the score that the sample sets."""
         for batch in batches:
-            own = _matrix(batch.column("v"), known.shape[1])
-            pivots = np.zeros((min(PIVOTS, len(known)), own.shape[1]))
-            pivots[:, : known.shape[1]] = known[:PIVOTS]
-            pivot = ((pivots**2).sum(axis=1) - 2 * own @ pivots.T).argmin(axis=1) if len(own) else np.zeros(0, np.int64)
-            yield pa.record_batch([*batch.columns, pa.array(pivot, pa.int32())], ["vec_id", "v", "pivot"])
-
-    placed = checkpointed(points.mapInArrow(nearest, "vec_id long, v binary, pivot int").withColumn("query", is_query))
-
-    # blocks are numbered through all pivots, each of which has as many as its rows need
-    parts = {r.pivot: -(-r["count"] // VECTOR_BLOCK) for r in placed.groupBy("pivot").count().collect()}
-    firsts = dict(zip(parts, np.cumsum([0, *parts.values()]).tolist()))
-    table = vectors.sparkSession.createDataFrame([(p, firsts[p], n) for p, n in parts.items()], "pivot int, first long, parts long")
-    data = placed.join(F.broadcast(table), "pivot").withColumn("block", F.col("first") + F.pmod(F.xxhash64("vec_id"), "parts"))
-    asked = placed.where("query")
-    groups = asked.count() // QUERY_BLOCK + 1
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(n, 1) - 1).cast("long")))
-    meeting = asked.select("vec_id", "v", F.lit(True).alias("query"), F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group"), every(sum(parts.values())).alias("block"))
-    meeting = meeting.unionByName(data.select("vec_id", "v", F.lit(False).alias("query"), "block", every(groups).alias("group")))
-    meeting = meeting.select("vec_id", "v", "query", F.xxhash64("group", "block").alias("task")).repartition("task").sortWithinPartitions("task")
+            own, asked, ids = _matrix(batch.column("v"), known.shape[1]), batch.column("query").to_numpy(zero_copy_only=False), batch.column("vec_id").to_numpy()
+            around = np.zeros((len(known), own.shape[1]))
+            around[:, : known.shape[1]] = known
+            centers = around[:PIVOTS]
+            pivot = ((centers**2).sum(axis=1) - 2 * own @ centers.T).argmin(axis=1) if len(own) else np.zeros(0, np.int64)
+            away, floor = np.sqrt(((own - centers[pivot]) ** 2).sum(axis=1)), np.full(len(own), -np.inf)
+            for some in np.array_split(np.flatnonzero(asked), asked.sum() // 1024 + 1):
+                scores = products(own[some], around).astype(float)
+                scores[ids[some][:, None] == known_ids] = -np.inf
+                if len(known) >= k:
+                    floor[some] = np.partition(scores, len(known) - k, axis=1)[:, len(known) - k]
+            yield pa.record_batch([*batch.columns, pa.array(pivot, pa.int32()), pa.array(away), pa.array(floor)], ["vec_id", "v", "query", "pivot", "away", "floor"])
+
+    asked = F.coalesce(is_query, F.lit(False)).alias("query")
+    placed = checkpointed(points.select("vec_id", "v", asked).mapInArrow(nearest, "vec_id long, v binary, query boolean, pivot int, away double, floor double"))
+    of_queries = lambda c: F.when(F.col("query"), F.col(c))
+    groups = [r.asDict() for r in placed.groupBy("pivot").agg(
+        F.count("*").alias("n"), F.max("away").alias("radius"), F.count(of_queries("vec_id")).alias("queries"),
+        F.max(of_queries("away")).alias("query_radius"), F.min(of_queries("floor")).alias("floor")).collect()]  # a row per pivot
+    blocks = {g["pivot"]: (-(-g["queries"] // QUERY_BLOCK), -(-g["n"] // VECTOR_BLOCK)) for g in groups}
+    pairs = vectors.sparkSession.createDataFrame([(q, v, blocks[q][0], blocks[v][1]) for q, v in meetings(groups, pivots)], "q int, v_pivot int, q_blocks int, v_blocks int")
+
+    # a query meets all blocks of the vectors' groups that its own group needs, and the other way round
+    each = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
+    some = lambda c: F.pmod(F.xxhash64("vec_id"), F.col(c)).cast("int")
+    task = F.xxhash64("q", "v_pivot", "q_block", "v_block").alias("task")
+    ask = placed.where("query").join(F.broadcast(pairs), F.col("pivot") == F.col("q")).withColumn("q_block", some("q_blocks")).withColumn("v_block", each("v_blocks"))
+    answer = placed.withColumn("query", F.lit(False)).join(F.broadcast(pairs), F.col("pivot") == F.col("v_pivot")).withColumn("v_block", some("v_blocks")).withColumn("q_block", each("q_blocks"))
+    columns = ["vec_id", "v", "query", "floor", task]
+    meeting = ask.select(columns).unionByName(answer.select(columns)).repartition("task").sortWithinPartitions("task")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in whole_groups(batches, "task"):
-            all_ids, all_asked = rows.column("vec_id").to_numpy(), rows.column("query").to_numpy()
+            all_ids, all_asked, floors = (rows.column(c).to_numpy() for c in ("vec_id", "query", "floor"))
             values = _matrix(rows.column("v"), known.shape[1])
-            first = np.zeros((len(known), values.shape[1]))
-            first[:, : known.shape[1]] = known
             for i, j in zip(starts[:-1], starts[1:], strict=True):
-                ids, own, points = all_ids[i:j], all_asked[i:j], values[i:j]
+                ids, own, points = all_ids[i:j], all_asked[i:j].astype(bool), values[i:j]
                 if own.all() or not own.any():
                     continue
-                scores = products(points[own], first).astype(float)
-                scores[ids[own][:, None] == known_ids] = -np.inf
-                floor = np.sort(scores, axis=1)[:, -k] if len(known) >= k else np.full(own.sum(), -np.inf)
-                best = Best(ids[own], k, floor)
+                best = Best(ids[own], k, floors[i:j][own])
                 search(points[own], points[~own], ids[~own], best)
                 yield pa.record_batch([pa.array(np.repeat(best.query_ids, [len(x) for x in best.ids])), pa.array(np.concatenate(best.ids)), pa.array(np.concatenate(best.scores))], ["query_id", "vec_id", "score"])
 
