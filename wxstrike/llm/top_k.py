@@ -151,7 +151,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     sample = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()  # fits blocks and first bounds only
     known, known_ids = _matrix(sample.column("v"), 1), sample.column("vec_id").to_numpy()
 
-    pivots = known[:PIVOTS]
+    asked = F.coalesce(is_query, F.lit(False)).alias("query")
+    pivots = known[: min(PIVOTS, vectors.where(asked).count() // QUERY_BLOCK + 1)]  # more would only make small blocks
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pivot of each vector, its distance from it, and for queries the score that the sample sets."""
@@ -159,7 +160,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             own, asked, ids = _matrix(batch.column("v"), known.shape[1]), batch.column("query").to_numpy(zero_copy_only=False), batch.column("vec_id").to_numpy()
             around = np.zeros((len(known), own.shape[1]))
             around[:, : known.shape[1]] = known
-            centers = around[:PIVOTS]
+            centers = around[: len(pivots)]
             pivot = ((centers**2).sum(axis=1) - 2 * own @ centers.T).argmin(axis=1) if len(own) else np.zeros(0, np.int64)
             away, floor = np.sqrt(((own - centers[pivot]) ** 2).sum(axis=1)), np.full(len(own), -np.inf)
             for some in np.array_split(np.flatnonzero(asked), asked.sum() // 1024 + 1):
@@ -169,7 +170,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                     floor[some] = np.partition(scores, len(known) - k, axis=1)[:, len(known) - k]
             yield pa.record_batch([*batch.columns, pa.array(pivot, pa.int32()), pa.array(away), pa.array(floor)], ["vec_id", "v", "query", "pivot", "away", "floor"])
 
-    asked = F.coalesce(is_query, F.lit(False)).alias("query")
     placed = checkpointed(points.select("vec_id", "v", asked).mapInArrow(nearest, "vec_id long, v binary, query boolean, pivot int, away double, floor double"))
     of_queries = lambda c: F.when(F.col("query"), F.col(c))
     groups = [r.asDict() for r in placed.groupBy("pivot").agg(
