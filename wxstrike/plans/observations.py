@@ -43,22 +43,21 @@ def station_observation_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
     A window over a whole station would put a busy station's rows in one task. The gap is found
     in two steps instead: consecutive distinct times within each (station, day), in parallel,
-    and then between consecutive days of a station, over one row per day.
+    and then between consecutive days of a station, over one row per day. The rows are read once, and repeated
+    times are counted before anything is shuffled.
     """
-    obs = src.weather_obs(spark, tables).select("STATION", "DATE")
-    totals = obs.groupBy("STATION").agg(F.count(F.lit(1)).alias("observations"),
-                                        F.min("DATE").alias("first_at"), F.max("DATE").alias("last_at"))
-    times_ = (obs.filter(F.col("DATE").isNotNull()).distinct()
-              .withColumn("day", F.to_date("DATE")))
-    within = (times_.withColumn("prev", F.lag("DATE").over(Window.partitionBy("STATION", "day").orderBy("DATE")))
+    per_time = src.weather_obs(spark, tables).groupBy("STATION", "DATE").agg(F.count(F.lit(1)).alias("n"))
+    within = (per_time.withColumn("day", F.to_date("DATE"))
+              .withColumn("prev", F.lag("DATE").over(Window.partitionBy("STATION", "day").orderBy("DATE")))
               .groupBy("STATION", "day")
-              .agg(F.min("DATE").alias("lo"), F.max("DATE").alias("hi"),
+              .agg(F.sum("n").alias("n"), F.min("DATE").alias("lo"), F.max("DATE").alias("hi"),
                    F.max(times.minutes_between("prev", "DATE")).alias("gap_in")))
-    across = (within.withColumn("prev_hi", F.lag("hi").over(Window.partitionBy("STATION").orderBy("day")))
-              .withColumn("gap", F.greatest("gap_in", times.minutes_between("prev_hi", "lo")))
-              .groupBy("STATION").agg(F.max("gap").alias("max_gap_minutes")))
-    return totals.join(across, "STATION", "left").select(
-        "STATION", "observations", "first_at", "last_at", "max_gap_minutes")
+    # Rows without a time form a day of their own, before all others.
+    across = (within.withColumn("prev_hi", F.lag("hi").over(Window.partitionBy("STATION").orderBy(F.col("day").asc_nulls_first())))
+              .withColumn("gap", F.greatest("gap_in", times.minutes_between("prev_hi", "lo"))))
+    return across.groupBy("STATION").agg(
+        F.sum("n").alias("observations"), F.min("lo").alias("first_at"), F.max("hi").alias("last_at"),
+        F.max("gap").alias("max_gap_minutes"))
 
 
 def hourly_station_snapshot(spark: SparkSession, tables: str) -> DataFrame:
