@@ -105,3 +105,21 @@ def test_enrichment_reads_ingested_files(spark, sf001, tmp_path):
     want = enrichment.enrich_incidents_with_weather(spark, sf001)
     assert sorted(map(tuple, got.select(columns).collect()), key=str) == sorted(map(tuple, want.select(columns).collect()), key=str)
     assert got.where("observed_at is not null").count()
+
+
+def test_refresh_enriches_changed_incidents_only(spark, sf001):
+    from wxstrike.plans import upkeep
+
+    store = Store.fresh(spark, "test-refresh")
+    first = {r["INDEX_NR"]: r for r in upkeep.refresh_revised_incidents(spark, sf001, store).collect()}
+    assert {r["change"] for r in first.values()} >= {"kept", "added"}
+    again = {r["INDEX_NR"]: r for r in upkeep.refresh_revised_incidents(spark, sf001, store).collect()}
+    assert {r["change"] for r in again.values()} == {"kept"}
+    assert {i: r["json_data"] for i, r in again.items()} == {i: r["json_data"] for i, r in first.items()}
+    # Without any observation at hand, what is stored stays, and only an incident that moved loses its weather.
+    current = store.read(spark, "enriched", ENRICHED).select(*ENRICHED.names[:5])
+    moved = current.agg(F.min("INDEX_NR")).first()[0]
+    later = current.withColumn("raw_incidented_at", F.when(F.col("INDEX_NR") == moved, F.col("raw_incidented_at") + F.expr("INTERVAL 1 MINUTE")).otherwise(F.col("raw_incidented_at")))
+    last = {r["INDEX_NR"]: r for r in upkeep.refresh_enriched(later, src.weather_obs(spark, sf001).limit(0), store).collect()}
+    assert [i for i, r in last.items() if r["change"] == "revised"] == [moved] and last[moved]["json_data"] == "{}"
+    assert all(r["json_data"] == again[i]["json_data"] for i, r in last.items() if i != moved)

@@ -102,3 +102,20 @@ def test_first_per_key(spark):
                                "k string, d double, s string")
     got = {r["k"]: r["s"] for r in spatial.first_per_key(df, ["k"], [F.col("d"), F.col("s")]).collect()}
     assert got == {"a": "w", "b": "z"}
+
+
+def test_refreshed_links_equal_a_new_search(spark):
+    """Random catalogues of which some stations move, close or open; a few airports have several positions."""
+    import random
+
+    from wxstrike.operators.spatial import link_airports, refresh_links
+
+    draw = random.Random(12)
+    place = lambda: (draw.uniform(-60, 70), draw.uniform(-179, 179))
+    before = [(f"S{i:03}", *place()) for i in range(150)]
+    after = [(s, *place()) if i % 11 == 0 else (s, lat, lon) for i, (s, lat, lon) in enumerate(before) if i % 13] + [(f"N{i}", *place()) for i in range(12)]
+    points = spark.createDataFrame([(f"A{i % 70}", *place()) for i in range(90)], "airport_id string, air_lat double, air_lon double")
+    old, new = (spark.createDataFrame(rows, "meteostation_id string, LAT double, LON double") for rows in (before, after))
+    for metric in ("legacy", "miles"):
+        got = refresh_links(link_airports(points, old, metric), points, old, new, metric)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, link_airports(points, new, metric).collect()))
