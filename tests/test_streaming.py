@@ -81,6 +81,7 @@ def test_upsert_and_enrich(spark, sf001, store):
     jobs.upsert_reports(stream(), reports, store, store.path("_a"))
     got = jobs.upsert_reports(stream(), reports, store, store.path("_a"))
     assert same(got, inc.merge_reports(reports, updates))
+    assert store.versions(spark, "incidents") == [1]  # the second run had nothing to fold in
 
     links = compute_links(spark, sf001)
     obs = src.weather_obs(spark, sf001)
@@ -94,6 +95,18 @@ def test_upsert_and_enrich(spark, sf001, store):
     assert same(got, want)
 
 
+def test_later_updates_are_folded_into_the_stored_incidents(spark, tmp_path):
+    """Made-up reports: a later arrival revises what an earlier one revised, and the table it began with is not needed again."""
+    landing, store = str(tmp_path / "landing"), Store(str(tmp_path / "store"))
+    table = lambda *rows: spark.createDataFrame(rows, "INDEX_NR long, REMARKS string")
+    for step, rows in enumerate([[(1, "b"), (3, "b")], [(1, "c"), (4, "c")], []]):
+        table(*rows).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema("INDEX_NR long, REMARKS string").parquet(landing)
+        got = jobs.upsert_reports(stream, table((1, "a"), (2, "a"), (2, "a")) if step == 0 else table(), store, store.path("_ck"))
+    assert sorted(map(tuple, got.collect())) == [(1, "c"), (2, "a"), (3, "b"), (4, "c")]
+    assert store.versions(spark, "incidents") == [1, 2]
+
+
 def test_table_stream_reads_file_and_folder_tables(spark, sf001, store):
     import shutil
 

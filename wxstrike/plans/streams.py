@@ -74,11 +74,14 @@ def stream_upsert_strike_updates(spark: SparkSession, tables: str, store: Store
                          "COST_REPAIRS", "DAMAGE_LEVEL", "SPECIES", "REMARKS", "LUPDATE")
 
 
-def stream_enrich_incidents(spark: SparkSession, tables: str, store: Store | None = None) -> DataFrame:
-    """Strike reports enriched as they arrive, against the stored links and observations."""
+def stream_enrich_incidents(spark: SparkSession, tables: str, store: Store | None = None, files_per_batch: int = 100) -> DataFrame:
+    """Strike reports enriched as they arrive, against the stored links and observations.
+
+    Every batch looks through the observations of its span of time once, so larger batches cost less in all.
+    """
     store = open_store(spark, store, "stream-enrich")
     links = stored_links(spark, tables, store)
     obs = src.weather_obs(spark, tables)
-    return _twice(lambda: jobs.enrich_report_stream(jobs.table_stream(spark, tables, "strike_reports"), links, obs,
+    return _twice(lambda: jobs.enrich_report_stream(jobs.table_stream(spark, tables, "strike_reports", files_per_batch), links, obs,
                                                     store, store.path("_checkpoint")))
 

@@ -20,7 +20,7 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
 from ..functions import times
 from ..functions.weather import observation_json
@@ -32,7 +32,7 @@ from ..sources import tables as src
 from ..sources.store import Store, checkpointed
 
 
-def table_stream(spark: SparkSession, tables: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, tables: str, name: str, files_per_batch: int = 100) -> DataFrame:
     """Input table ``name`` of the folder ``tables`` read as a file stream with its fixed schema.
 
     A table stored as a folder of part files is streamed from that folder, ``files_per_batch``
@@ -88,21 +88,21 @@ def hourly_observation_counts(stream: DataFrame, store: Store, checkpoint: str)
 def dedupe_observation_stream(stream: DataFrame, store: Store, checkpoint: str) -> DataFrame:
     """Append only the first copy of every 16-field observation to the observation store.
 
-    Each batch is compared with the rows that other batches stored for the same span of time, so
-    a copy is found however late it arrives; fields that are NULL in both rows count as equal.
+    The store is partitioned by day, and each batch is compared with the rows that other batches stored for its
+    days only, so a copy is found however late it arrives; fields that are NULL in both rows count as equal.
     """
     spark = stream.sparkSession
-    schema = StructType([*(stream.schema[c] for c in CORE_OBSERVATION_COLUMNS), StructField("batch_id", LongType())])
+    schema = StructType([*(stream.schema[c] for c in CORE_OBSERVATION_COLUMNS), StructField("day", DateType()), StructField("batch_id", LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = checkpointed(batch.select(*CORE_OBSERVATION_COLUMNS).distinct())
-        first, last = fresh.agg(F.min("DATE"), F.max("DATE")).first()
+        fresh = checkpointed(batch.select(*CORE_OBSERVATION_COLUMNS).distinct().withColumn("day", F.to_date("DATE")))
+        days = [r.day for r in fresh.select("day").distinct().collect()]  # calendar days, however many rows they have
         known = store.read(spark, "deduped_observations", schema).filter(F.col("batch_id") != int(batch_id))
-        known = known.filter(F.col("DATE").between(F.lit(first), F.lit(last)) | F.col("DATE").isNull())
+        known = known.filter(F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() & F.lit(None in days)))
         same = reduce(and_, (fresh[c].eqNullSafe(known[c]) for c in CORE_OBSERVATION_COLUMNS))
-        out = checkpointed(fresh.join(known, same, "left_anti"))
+        out = checkpointed(fresh.join(known, same, "left_anti").repartitionByRange("DATE", "STATION"))  # few files a day
         store.replace_partition(out.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")),
-                                "deduped_observations", "batch_id")
+                                "deduped_observations", "day", "batch_id")
 
     run_until_caught_up(stream.writeStream.foreachBatch(write), checkpoint)
     return store.read(spark, "deduped_observations", schema).select(*CORE_OBSERVATION_COLUMNS)
@@ -161,15 +161,22 @@ def time_quality_counts(stream: DataFrame, store: Store, checkpoint: str) -> Dat
 def upsert_reports(stream: DataFrame, base: DataFrame, store: Store, checkpoint: str) -> DataFrame:
     """The incident table ``base`` with revised and new reports merged in by INDEX_NR as they arrive.
 
-    Each batch stores its own reports only; the newest batch that holds an INDEX_NR wins when the
-    table is read, so storage grows with the updates and not with the table.
+    Each batch stores its own reports only. Once the stream has caught up, those that the incident table does not
+    have yet are folded into it in one pass, the newest batch that holds an INDEX_NR winning, and the table's next
+    version takes over. Its batch_id tells how far it has come, so a restart folds nothing in twice. ``base`` is
+    the table to begin with and is not read again later.
     """
     run_until_caught_up(stream.writeStream.foreachBatch(
         partials_sink(store, "incident_updates", lambda batch: batch.dropDuplicates(["INDEX_NR"]))), checkpoint)
-    schema = StructType([*stream.schema.fields, StructField("batch_id", LongType())])
-    updates = store.read(stream.sparkSession, "incident_updates", schema)
-    newest = updates.groupBy("INDEX_NR").agg(F.max_by(F.struct(*stream.columns), "batch_id").alias("report"))
-    return inc.merge_reports(base, newest.select("report.*"))
+    spark, schema = stream.sparkSession, StructType([*stream.schema.fields, StructField("batch_id", LongType())])
+    begun = store.has(spark, "incidents")
+    table = store.read(spark, "incidents", schema) if begun else base.withColumn("batch_id", F.lit(None).cast("bigint"))
+    folded = table.agg(F.max("batch_id")).first()[0] if begun else None
+    updates = store.read(spark, "incident_updates", schema).filter(F.col("batch_id") > (-1 if folded is None else folded))
+    if not begun or not updates.isEmpty():
+        newest = updates.groupBy("INDEX_NR").agg(F.max_by(F.struct(*updates.columns), "batch_id").alias("report"))
+        table = store.replace(inc.merge_reports(table, newest.select("report.*")), "incidents")
+    return table.select(*stream.columns)
 
 
 def enrich_report_stream(stream: DataFrame, links: DataFrame, observations: DataFrame, store: Store,
