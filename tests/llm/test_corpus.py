@@ -72,6 +72,37 @@ def test_near_duplicates_equal_all_pairs(docs, texts, empty, percent):
     assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_large_clusters_equal_all_pairs(spark, monkeypatch):
+    """Variants of one text, each changed elsewhere, and two more texts that only some variants resemble."""
+    draw = random.Random(11)
+    base = prose(draw, 300).split()
+
+    def variant(words, changes):
+        words = list(words)
+        for at in draw.sample(range(len(words)), changes):
+            words[at] = f"w{draw.random()}"
+        return words
+
+    bridge = variant(base, 7)
+    rows = [base, *(variant(base, draw.randint(1, 6)) for _ in range(50)), *(variant(bridge, draw.randint(1, 5)) for _ in range(30)), *(variant(base, 11) for _ in range(20))]
+    draw.shuffle(rows)
+    sets = [{tuple(r[i : i + 5]) for i in range(len(r) - 4)} for r in rows]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert 2 < len(set(group)) < 60
+    sent = []
+    confirm = near_duplicates._confirm
+    monkeypatch.setattr(near_duplicates, "_confirm", lambda percent: sent.append(percent) or confirm(percent))
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 9)
+    table = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table).collect()} == dict(enumerate(group))
+    assert len(sent) == 2  # the parts with their pivots, then what was still open
+
+
 def test_repeated_rows_leave_one_copy(spark):
     text = prose(random.Random(1), 80)
     table = spark.createDataFrame([(1, text, "en", "s", 1), (1, text, "en", "s", 1), (2, None, "en", "s", 0)], "doc_id long, text string, lang string, source string, n_chars long")

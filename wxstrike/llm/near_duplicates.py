@@ -6,7 +6,7 @@
 2. Bands of registers name buckets. Within a bucket the likelihood of the registers' order relations
    tells which pairs can be similar enough; connected candidates form a cluster.
 3. Each cluster is compared on full sets, in blocks of bounded size, and the confirmed links are
-   joined to components.
+   joined to components. Of a large cluster only what its most typical members do not connect is compared with all.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxstrike.llm.graph import components
@@ -29,6 +29,7 @@ BASE, RATE = 1.001, 20.0  # of the registers' scale
 POSSIBLE = 0.7  # more than four standard errors of the estimate below 0.8
 BUCKET_ROWS = 1_000
 BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 300_000
+PIVOTS = 8  # typical members of a large cluster that every part of it is compared with
 
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -160,6 +161,49 @@ def _confirm(percent: int):
     return confirm
 
 
+def _parts(size: str, shingles: str) -> Column:
+    """How many parts of bounded size a set of documents needs."""
+    return F.greatest(F.ceil(F.col(size) / BLOCK_DOCS), F.ceil(F.col(shingles) / BLOCK_SHINGLES)).cast("int")
+
+
+def _links(clusters: DataFrame, members: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that connect all that is similar enough within each cluster (id, component).
+
+    A small cluster is one block. A large one is dealt into parts, and its pivots, the members that share most buckets with
+    others, join every part. That usually connects nearly all of it, so each text is read once. What is not
+    connected to the cluster's largest group then meets all other parts; two members of that group need not meet.
+    """
+    def confirmed(blocks: DataFrame) -> DataFrame:
+        texts = blocks.join(docs.withColumnRenamed("doc_id", "id"), "id")
+        return texts.repartition("block").sortWithinPartitions("block").mapInArrow(_confirm(percent), "a long, b long")
+
+    part = lambda parts: F.pmod(F.xxhash64("id"), F.col(parts)).cast("int")
+    sized = clusters.join(classes.groupBy("id").agg(F.max("n_shingles").alias("n")), "id")
+    parts = sized.groupBy("component").agg(F.count("*").alias("docs"), F.sum("n").alias("size")).select("component", _parts("docs", "size").alias("parts"))
+    sized = checkpointed(sized.join(parts, "component"))
+    large = sized.where("parts > 1")
+    shared = members.join(large.select("id"), "id", "left_semi").groupBy("id").agg(F.sum("members").alias("shared"))
+    rank = F.row_number().over(Window.partitionBy("component").orderBy(F.desc("shared"), "id"))
+    pivots = large.join(shared, "id", "left").withColumn("rank", rank).where(F.col("rank") <= PIVOTS)
+    everywhere = pivots.select("id", "component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    dealt = sized.select("id", "component", part("parts").alias("part")).union(everywhere).distinct()
+    links = checkpointed(confirmed(dealt.select("id", F.xxhash64("component", "part").alias("block"))))
+    if large.isEmpty():
+        return links
+
+    group = components(links.join(large.select(F.col("id").alias("a")), "a", "left_semi")).withColumnRenamed("component", "group")
+    grouped = checkpointed(large.drop("parts").join(group, "id", "left").withColumn("group", F.coalesce("group", "id")))
+    largest = grouped.groupBy("component", "group").agg(F.count("*").alias("docs")).groupBy("component").agg(F.max_by("group", F.struct("docs", "group")).alias("largest"))
+    grouped = grouped.join(largest, "component").withColumn("rest", F.col("group") != F.col("largest"))
+    sums = [F.sum(F.when(F.col("rest") == rest, value).otherwise(0)).alias(name) for rest, names in ((True, ("docs", "size")), (False, ("own_docs", "own_size"))) for name, value in zip(names, (F.lit(1), F.col("n")), strict=True)]
+    counts = grouped.groupBy("component").agg(*sums).where("docs > 0").select("component", _parts("docs", "size").alias("open"), _parts("own_docs", "own_size").alias("own"))
+    # parts 0 to open - 1 hold the rest and meet all parts; the others hold the largest group and meet the rest only
+    met = grouped.join(counts, "component").withColumn("part", F.when(F.col("rest"), part("open")).otherwise(F.col("open") + part("own")))
+    other = F.explode(F.expr("filter(sequence(0, if(rest, open + own, open) - 1), x -> x != part)"))
+    met = met.withColumn("other", other).select("id", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
+    return links.union(confirmed(met))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest doc_id reachable by links) and kept, for every row.
 
@@ -184,16 +228,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     crowded = members.where(F.col("members") > BUCKET_ROWS).select(F.col("id").alias("a"), F.col("hub").alias("b"))
     clusters = components(likely.union(crowded))
 
-    sized = clusters.join(classes.groupBy("id").agg(F.max("n_shingles").alias("n")), "id")
-    parts = sized.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("parts"))
-    # every two parts of a cluster meet in one block; a cluster of one part is a block by itself
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    other = F.explode(F.expr("if(parts = 1, array(0), filter(sequence(0, parts - 1), x -> x != part))"))
-    blocks = clusters.join(parts, "component").withColumn("part", part).withColumn("other", other)
-    blocks = blocks.select("id", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block"))
-    texts = blocks.join(docs.withColumnRenamed("doc_id", "id"), "id")
-    links = texts.repartition("block").sortWithinPartitions("block").mapInArrow(_confirm(percent), "a long, b long")
-
+    links = _links(clusters, members, classes, docs, percent)
     found = classes.select(*digest, "id").join(components(links), "id", "left").select(*digest, F.coalesce("component", "id").alias("component_id"))
     joined = sketched.drop("sketch").join(found, digest, "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
