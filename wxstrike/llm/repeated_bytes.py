@@ -29,6 +29,7 @@ from wxstrike.sources.store import checkpointed
 
 LENGTH = 200
 ANCHORS = (40, 160, LENGTH)  # bytes of the elected strings, step by step
+FREQUENT = 10_000
 _PLACE = np.uint64(2**31 - 1)  # the low bits of a rank hold the place in the slice
 _SPAN = 2**32  # a span is one number: its start times this, plus its size
 
@@ -143,6 +144,20 @@ def _inner_runs(anchor: int):
     return search
 
 
+def _held(runs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Runs whose anchor is one of ``anchors``, which also tell how many places each was found in.
+
+    Fewer than FREQUENT anchors can have more than that part of all places. They are known everywhere, so that their
+    runs are dealt by place and no task gets all runs of a frequent passage.
+    """
+    places = anchors.agg(F.sum("places")).first()[0] or 0
+    frequent = anchors.where(F.col("places") * FREQUENT > places).select("anchor", F.lit(True).alias("frequent"))
+    marked = runs.join(F.broadcast(frequent), "anchor", "left")
+    rare = anchors.join(frequent, "anchor", "left_anti").select(F.col("anchor").alias("known"))
+    key = F.when(F.col("frequent"), F.xxhash64("row", "span")).otherwise(F.col("anchor"))
+    return marked.join(rare, key == F.col("known"), "left").where("frequent or known is not null").select(runs.columns)
+
+
 def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Contents that occur more than once, as (content, step, size), and by document one run of each content still open."""
     contents = checkpointed(runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("row", "span")).alias("first")))
@@ -218,9 +233,9 @@ def remove_repeated_bytes(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     own = ["doc_id", *carry]
     schema = f"{docs.select(own).schema.simpleString()[7:-1]},n_bytes:long,n_removed:long,n_spans:long,kept:binary"
     docs = docs.select(*own, "text", F.xxhash64("doc_id", "text").alias("row"))
-    anchors = matching(docs.select("text").mapInArrow(_anchors, "anchor long")).distinct()
+    anchors = matching(docs.select("text").mapInArrow(_anchors, "anchor long"))
     runs = docs.select("text", "row").mapInArrow(_runs, "anchor long, content long, row long, span long")
-    runs = checkpointed(runs.join(anchors, "anchor"))
+    runs = checkpointed(_held(runs, checkpointed(anchors.groupBy("anchor").agg(F.count("*").alias("places")))))
     whole, edges = _settle(runs)
     repeated = _verdicts(whole, _search_edges(docs, edges, ANCHORS[1:])).withColumnRenamed("size", "n")
     found = runs.join(repeated, "content").groupBy("row").agg(F.collect_set(F.col("span") - F.col("span") % _SPAN + F.col("step") * _SPAN + F.col("n")).alias("found"))
