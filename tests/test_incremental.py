@@ -59,6 +59,17 @@ def test_batches_equal_one_shot_and_survive_a_stop(spark, sf001):
     assert enrichment.enrich_in_batches(spark, wl, obs, store, batch_size=64) == 0
 
 
+def test_more_rounds_take_no_more_jobs(spark, sf001):
+    wl = checkpointed(worklist(spark, sf001, stored_links(spark, sf001, Store.fresh(spark, "test-round-links"))).limit(60))
+    jobs = {}
+    for size in (1, 30):
+        spark.sparkContext.setJobGroup(f"rounds-of-{size}", "")
+        assert enrichment.enrich_in_batches(spark, wl, src.weather_obs(spark, sf001), Store.fresh(spark, "test-rounds"), size) == 60 // size
+        jobs[size] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds-of-{size}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] < jobs[30] + 20
+
+
 def test_every_report_is_accounted_for(spark, sf001):
     acc = {r["outcome"]: r["reports"] for r in enrichment.incident_enrichment_accounting(spark, sf001).collect()}
     assert sum(acc.values()) == src.strike_reports(spark, sf001).select("INDEX_NR").distinct().count()

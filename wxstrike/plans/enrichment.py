@@ -10,6 +10,8 @@ appended, so a retried task or stage cannot append different rows, and a rerun a
 from __future__ import annotations
 
 import datetime as dt
+import re
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,8 +145,9 @@ def enrich_in_batches(spark: SparkSession, full_worklist: DataFrame, observation
     """Enrich in rounds of ``batch_size`` rows, oldest first, appending each round before the next.
 
     Every worklist row gets its round number from its place in (raw_incidented_at, INDEX_NR)
-    order, and the enrichment itself is computed once for all rows. Each round is then one
-    append whose rows carry their round number, so the stored rows record progress: a restart
+    order, and the enrichment itself is computed once for all rows, which are written as one file per
+    round. Appending a round moves its file into the table, so a round costs no job of its own. Its rows
+    carry their round number, so the stored rows record progress: a restart
     reads the largest stored round and continues after it. ``max_rounds`` stops early (as a stop
     of the job would). Returns the number of rounds run.
     """
@@ -155,18 +158,16 @@ def enrich_in_batches(spark: SparkSession, full_worklist: DataFrame, observation
     ordered = temporal.ordered_worklist(pending)
     numbered = ordered.select(*WORKLIST_COLUMNS, (F.floor((F.col("position") - 1) / batch_size) + start + 1)
                               .cast("bigint").alias("round"))
-    # Stored by round, so that each round reads only its own rows.
     enriched = (temporal.attach_observation(numbered.drop("round"), observations)
                 .join(numbered.select("INDEX_NR", "round"), "INDEX_NR").select(*ENRICHED_ROUNDS.names))
-    enriched = store.replace(enriched, f"{table}_pending", partition_by=["round"])
-    last = enriched.agg(F.max("round")).first()[0]
+    pending = store.replace(enriched.withColumn("of_round", F.col("round")).repartition("round"), f"{table}_pending", partition_by=["of_round"])
+    files = sorted((int(n), file) for file in pending.inputFiles() for n in re.findall(r"/of_round=(\d+)/", file))
     rounds = 0
-    if last is None:
-        return rounds
-    for r in range(start + 1, int(last) + 1):
+    for r, own in groupby(files, key=lambda f: f[0]):
         if max_rounds is not None and rounds >= max_rounds:
             break
-        store.append(enriched.filter(F.col("round") == r).select(*ENRICHED_COLUMNS, "round"), table)
+        for _, file in own:
+            store.append_file(spark, file, table, f"round-{r:08}-{file.rpartition('/')[2]}")
         rounds += 1
     return rounds
 
