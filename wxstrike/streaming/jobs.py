@@ -219,17 +219,18 @@ def ingest_file_stream(spark: SparkSession, landing: str, store: Store, checkpoi
     good records once they are stored.
     """
     from ..plans.files import ingest_files, stored_observations
-    from ..sources.files import BINARY_FILE_SCHEMA
+    from ..sources.files import BINARY_FILE_SCHEMA, file_address
 
     listing = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
                .option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
-               .option("maxFilesPerTrigger", files_per_batch).load(landing).select("path"))
+               .option("maxFilesPerTrigger", files_per_batch).load(landing).select("path", file_address()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # At most ``files_per_batch`` paths: the batch's file list, not its data.
-        paths = [r["path"] for r in batch.collect()]
-        if paths:
-            records = ingest_files(spark, paths, store, batch_id=batch_id, pattern=pattern)
+        files = batch.collect()
+        if files:
+            listed = spark.createDataFrame([(r["file_path"],) for r in files], "file_path string")
+            records = ingest_files(spark, [r["path"] for r in files], store, batch_id=batch_id, pattern=pattern, listed=listed)
             if after_load:
                 after_load(records.filter("reason = 'ok'"), batch_id)
 
