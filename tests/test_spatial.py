@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 
 from wxstrike.functions.geo import METRICS
-from wxstrike.operators import spatial
+from wxstrike.operators import fallback, spatial
 
 POINTS = "AIRPORT_ID string, LATITUDE double, LONGITUDE double"
 STATIONS = "meteostation_id string, LAT double, LON double"
@@ -119,3 +120,20 @@ def test_refreshed_links_equal_a_new_search(spark):
     for metric in ("legacy", "miles"):
         got = refresh_links(link_airports(points, old, metric), points, old, new, metric)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, link_airports(points, new, metric).collect()))
+
+
+def test_incidents_spread_over_cells_are_not_broadcast_unbounded(spark, monkeypatch, tmp_path):
+    plans, keep = [], fallback.checkpointed
+    monkeypatch.setattr(fallback, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df))
+    monkeypatch.setattr(fallback, "BROADCAST_MAX_ROWS", 0)
+    noon = dt.datetime(2018, 5, 1, 12)
+    incidents = spark.createDataFrame([(k, 40.0 + k, -100.0, noon, noon + dt.timedelta(hours=1)) for k in range(5)],
+                                      "INDEX_NR long, air_lat double, air_lon double, started_at timestamp_ntz, ended_at timestamp_ntz")
+    incidents.write.parquet(f"{tmp_path}/incidents")  # a stored table is small in Spark's eyes, however often its rows are repeated
+    incidents = spark.read.parquet(f"{tmp_path}/incidents")
+    stations = spark.createDataFrame([(f"{k}{x}", 40.01 + k + x / 100, -100.0) for k in range(5) for x in range(3)], "meteostation_id string, LAT double, LON double")
+    seen = spark.createDataFrame([(f"{k}{min(k, 2)}", noon) for k in range(4)], "STATION string, DATE timestamp_ntz")
+    found = fallback.nearest_station_with_data(incidents, stations, seen).select("INDEX_NR", "meteostation_id", "station_rank").collect()
+    searches = [p for p in plans if "array_min" in p]
+    assert searches and not any("BroadcastHashJoin" in p for p in searches)
+    assert {tuple(r) for r in found if r.INDEX_NR < 4} == {(0, "00", 1), (1, "11", 2), (2, "22", 3), (3, "32", 3)}

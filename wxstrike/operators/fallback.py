@@ -21,8 +21,8 @@ from ..settings import BROADCAST_MAX_ROWS
 from ..sources.store import checkpointed
 from .spatial import BOUND_MARGIN, _block_offsets, _finite, _grid_levels
 
-# Cell side of the finest level, in radians: small, since most incidents settle at rank 1.
-FALLBACK_BASE_CELL = 0.005
+# Smallest cell side, in radians: so small that cells of a dense catalogue hold no more stations than those of a sparse one.
+FALLBACK_BASE_CELL = 0.00005
 RESULT_COLUMNS = ["INDEX_NR", "meteostation_id", "station_rank", "distance", "observed_at"]
 
 
@@ -81,22 +81,23 @@ def nearest_station_with_data(incidents: DataFrame, stations: DataFrame, observa
         # Incidents meet only stations that reported in an hour of their window.
         asked = in_block(in_cells(remaining, "air_lat", "air_lon")).withColumn("hour", F.explode(F.sequence(
             times.floor_to_hour("started_at"), times.floor_to_hour("ended_at"), F.expr("INTERVAL 1 HOUR"))))
+        if 9 * n_remaining > BROADCAST_MAX_ROWS:  # Spark judges by the incidents' size before they were spread over cells and hours
+            asked = asked.hint("merge")
         hit = (asked.join(in_cells(reporting, "station_lat", "station_lon"), ["ci", "cj", "hour"])
                .withColumn("first_at", F.array_min(F.filter(
                    "times", lambda t: (t >= F.col("started_at")) & (t <= F.col("ended_at")))))
                .filter(F.col("first_at").isNotNull())
-               .withColumn("distance", distance("air_lat", "air_lon", "station_lat", "station_lon", metric))
-               .select("INDEX_NR", "air_lat", "air_lon", F.struct(_order_key().alias("key"), "first_at").alias("b")))
+               .withColumn("distance", distance("air_lat", "air_lon", "station_lat", "station_lon", metric)))
+        if not last:  # stations beyond the bound settle nothing, so they are not compared
+            hit = hit.filter(F.col("distance") <= (MILES_PER_DEGREE * g * BOUND_MARGIN) * lon_scale("air_lat", metric))
+        hit = hit.select("INDEX_NR", "air_lat", "air_lon", F.struct(_order_key().alias("key"), "first_at").alias("b"))
         best = hit.groupBy("INDEX_NR", "air_lat", "air_lon").agg(F.min("b").alias("b"))
-        if not last:
-            bound = (MILES_PER_DEGREE * g * BOUND_MARGIN) * lon_scale("air_lat", metric)
-            best = best.filter(F.col("b.key.distance") <= bound)
         best = checkpointed(best.select("*", F.col("b.key").alias("chosen")))
         # The rank counts the closer stations, once per position and chosen station.
-        cells = in_block(in_cells(st, "station_lat", "station_lon"))
-        cells = F.broadcast(cells) if 9 * n_stations <= BROADCAST_MAX_ROWS else cells
+        cells = in_cells(st, "station_lat", "station_lon")
+        cells = F.broadcast(cells) if n_stations <= BROADCAST_MAX_ROWS else cells.hint("merge")
         spot = ["air_lat", "air_lon", "chosen"]
-        ranks = (in_cells(best.select(*spot).distinct(), "air_lat", "air_lon").join(cells, ["ci", "cj"])
+        ranks = (in_block(in_cells(best.select(*spot).distinct(), "air_lat", "air_lon")).join(cells, ["ci", "cj"])
                  .withColumn("distance", distance("air_lat", "air_lon", "station_lat", "station_lon", metric))
                  .filter(_order_key() < F.col("chosen"))
                  .groupBy(*spot).agg(F.count(F.lit(1)).alias("before")))
