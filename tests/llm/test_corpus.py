@@ -260,6 +260,14 @@ def test_top_k_leaves_out_what_cannot_score():
     assert top_k.meetings(groups, centres) == [(i, i) for i in range(16)]  # groups in other directions never meet
 
 
+def test_bucket_rows_are_moved_once(spark):
+    rows = [(bucket, i) for i in range(40) for bucket in {i % 7, 100 + i // 2, 1000 + i}]
+    found = near_duplicates._shared_buckets(spark.createDataFrame(rows, "bucket long, id long"))
+    members = {bucket: [i for b, i in rows if b == bucket] for bucket, _ in rows}
+    assert sorted(map(tuple, found.collect())) == sorted((b, i, len(members[b]), min(members[b])) for b, i in rows if len(members[b]) > 1)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_fuzzy_passages_find_the_shared_one(docs, empty):
     rows = fuzzy_passages.fuzzy_passages(docs).collect()
     assert set(range(50, 60)) <= {i for r in rows for i in (r.doc_id, r.other_id)}

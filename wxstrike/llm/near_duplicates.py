@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wxstrike.llm.graph import components
 from wxstrike.llm.text import Texts, mix, slices, sums, whole_groups, windows
+from wxstrike.settings import BROADCAST_MAX_ROWS
 from wxstrike.sources.store import checkpointed
 
 SHINGLE = 5
@@ -161,6 +162,15 @@ def _confirm(percent: int):
     return confirm
 
 
+def _shared_buckets(bands: DataFrame) -> DataFrame:
+    """The rows (bucket, id) of every bucket with several members: how many these are, and the smallest as their hub.
+
+    There is a row for each band of each set, so they are moved once only.
+    """
+    bucket = Window.partitionBy("bucket")
+    return bands.withColumns({"members": F.count("*").over(bucket), "hub": F.min("id").over(bucket)}).where("members > 1")
+
+
 def _parts(size: str, shingles: str) -> Column:
     """How many parts of bounded size a set of documents needs."""
     return F.greatest(F.ceil(F.col(size) / BLOCK_DOCS), F.ceil(F.col(shingles) / BLOCK_SHINGLES)).cast("int")
@@ -174,6 +184,8 @@ def _links(clusters: DataFrame, members: DataFrame, classes: DataFrame, docs: Da
     connected to the cluster's largest group then meets all other parts; two members of that group need not meet.
     """
     def confirmed(blocks: DataFrame) -> DataFrame:
+        blocks = checkpointed(blocks)
+        blocks = F.broadcast(blocks) if blocks.count() <= BROADCAST_MAX_ROWS else blocks  # texts are then moved once, not twice
         texts = blocks.join(docs.withColumnRenamed("doc_id", "id"), "id")
         return texts.repartition("block").sortWithinPartitions("block").mapInArrow(_confirm(percent), "a long, b long")
 
@@ -221,8 +233,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     classes = checkpointed(classes.select(*digest, F.col("first.doc_id").alias("id"), "first.sketch"))
 
     bands = classes.select("id", "sketch").mapInArrow(_bands, "bucket long, id long")
-    counted = bands.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("hub")).where("members > 1")
-    members = checkpointed(bands.join(counted, "bucket"))
+    members = checkpointed(_shared_buckets(bands))
     small = members.where(F.col("members") <= BUCKET_ROWS).select("bucket", "id").join(classes.select("id", "n_shingles", "sketch"), "id")
     likely = small.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_candidates, "a long, b long")
     crowded = members.where(F.col("members") > BUCKET_ROWS).select(F.col("id").alias("a"), F.col("hub").alias("b"))
