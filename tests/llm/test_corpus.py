@@ -302,6 +302,16 @@ def test_fuzzy_passages_of_common_phrases(spark):
     assert any({r.doc_id, r.other_id} == {50, 51} and r.n_equal >= 118 for r in found)
 
 
+def test_fuzzy_passages_between_documents_in_the_middle(spark):
+    """All short runs of words that two documents share also stand in documents with lower and with higher ids."""
+    draw = random.Random(5)
+    passage = prose(draw, 50).split()
+    rows = [(i + high, f"{prose(draw, 30)} {' '.join(passage[6 * i : 6 * i + 38])} {prose(draw, 30)}") for i in range(3) for high in (0, 100)]
+    rows += [(i, f"{prose(draw, 40)} {' '.join(passage)} {prose(draw, 40)}") for i in (50, 51)]
+    found = fuzzy_passages.fuzzy_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert any({r.doc_id, r.other_id} == {50, 51} and r.n_equal >= 50 for r in found)
+
+
 @pytest.mark.parametrize("percent", [80, 90, 95])
 def test_fuzzy_passages_with_changed_words(spark, percent):
     draw, rows = random.Random(percent), []
